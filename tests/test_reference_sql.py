@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck_rows
 
-from curbside.plans import members
+from curbside.plans import churn_reports, members, products, profiling, sales
 
 CASES = [
     (members.member_orders_table, members.MEMBER_ORDERS_TABLE_SQL),
@@ -22,6 +22,38 @@ CASES = [
     (members.inactivity_churn_members, members.INACTIVITY_CHURN_MEMBERS_SQL),
     (members.order_running_features, members.ORDER_RUNNING_FEATURES_SQL),
     (members.order_next_purchase_class, members.ORDER_NEXT_PURCHASE_CLASS_SQL),
+    (sales.country_market_size, sales.COUNTRY_MARKET_SIZE_SQL),
+    (sales.daily_activity, sales.DAILY_ACTIVITY_SQL),
+    (sales.daypart_sales, sales.DAYPART_SALES_SQL),
+    (sales.truck_year_sales, sales.TRUCK_YEAR_SALES_SQL),
+    (sales.truck_last_month_sales, sales.TRUCK_LAST_MONTH_SALES_SQL),
+    (sales.city_last_month_sales, sales.CITY_LAST_MONTH_SALES_SQL),
+    (sales.truck_lifetime_sales, sales.TRUCK_LIFETIME_SALES_SQL),
+    (sales.truck_menu_price_list, sales.TRUCK_MENU_PRICE_LIST_SQL),
+    (sales.orders_with_weather, sales.ORDERS_WITH_WEATHER_SQL),
+    (sales.weather_sales_correlation, sales.WEATHER_SALES_CORRELATION_SQL),
+    (sales.truck_naive_forecast_metrics, sales.TRUCK_NAIVE_FORECAST_METRICS_SQL),
+    (sales.last_order_snapshot_table, sales.LAST_ORDER_SNAPSHOT_TABLE_SQL),
+    (sales.product_reporting_extract, sales.PRODUCT_REPORTING_EXTRACT_SQL),
+    (churn_reports.country_window_churn, churn_reports.COUNTRY_WINDOW_CHURN_SQL),
+    (churn_reports.monthly_churn_to_sales, churn_reports.MONTHLY_CHURN_TO_SALES_SQL),
+    (churn_reports.city_month_panel, churn_reports.CITY_MONTH_PANEL_SQL),
+    (churn_reports.gap_vs_nps, churn_reports.GAP_VS_NPS_SQL),
+    (churn_reports.nps_by_period, churn_reports.NPS_BY_PERIOD_SQL),
+    (churn_reports.signup_effect, churn_reports.SIGNUP_EFFECT_SQL),
+    (churn_reports.sales_kpi_report, churn_reports.SALES_KPI_REPORT_SQL),
+    (churn_reports.yearly_scorecard, churn_reports.YEARLY_SCORECARD_SQL),
+    (churn_reports.member_age_bins, churn_reports.MEMBER_AGE_BINS_SQL),
+    (churn_reports.final_gap_quantiles, churn_reports.FINAL_GAP_QUANTILES_SQL),
+    (products.menu_catalog, products.MENU_CATALOG_SQL),
+    (products.menu_catalog_filter, products.MENU_CATALOG_FILTER_SQL),
+    (products.item_quantity_by_year, products.ITEM_QUANTITY_BY_YEAR_SQL),
+    (products.item_yoy_growth, products.ITEM_YOY_GROWTH_SQL),
+    (profiling.member_data_quality_profile, profiling.MEMBER_DATA_QUALITY_PROFILE_SQL),
+    (profiling.member_category_counts, profiling.MEMBER_CATEGORY_COUNTS_SQL),
+    (profiling.member_feature_describe, profiling.MEMBER_FEATURE_DESCRIBE_SQL),
+    (profiling.member_feature_box_stats, profiling.MEMBER_FEATURE_BOX_STATS_SQL),
+    (profiling.member_feature_histogram, profiling.MEMBER_FEATURE_HISTOGRAM_SQL),
 ]
 
 
@@ -30,3 +62,15 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, sql, folder, sf001, odd_dir):
     data_dir = sf001 if folder == "sf0.01" else odd_dir
     assert_same_rows(job(spark, data_dir), duck_rows(data_dir, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_location_summary_with_lower_threshold(spark, folder, sf001, odd_dir):
+    data_dir = sf001 if folder == "sf0.01" else odd_dir
+    sql = sales.LOCATION_SALES_SUMMARY_SQL.replace("sales > 50000", "sales > 1000")
+    assert_same_rows(sales.location_sales_summary(spark, data_dir, min_sales=1000), duck_rows(data_dir, sql))
+
+
+def test_kpi_report_by_month(spark, sf001):
+    out = churn_reports.sales_kpi_report(spark, sf001, grain="month")
+    assert_same_rows(out, duck_rows(sf001, churn_reports.SALES_KPI_REPORT_MONTH_SQL))
