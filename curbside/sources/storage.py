@@ -28,6 +28,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder: the shared work folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def new_path(spark: SparkSession, kind: str, name: str) -> str:
     """A fresh folder for one write of ``name`` (kind: tables, csv, models)."""
     return f"{work_root(spark)}/{kind}/{name}/{uuid.uuid4().hex}"
