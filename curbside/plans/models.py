@@ -193,6 +193,7 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
                 estimatorParamMaps=grid,
                 evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
                 foldCol="fold",
+                numFolds=5,
                 parallelism=3,
             )
             fitted = cv.fit(train_x).bestModel
