@@ -22,32 +22,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_values(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+def ranked_values(df: DataFrame, value: str, group: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Distinct (group, value) pairs with ``cnt`` and 0-based ``rank_lo`` within the group.
 
     ``rank_lo`` is the number of smaller values in the group; the pair covers
     positions ``rank_lo`` to ``rank_lo + cnt - 1`` of the group's sorted values.
     Nulls are left out.
+
+    Distinct values are cut into value buckets at sampled cut points (a few
+    numbers collected as parameters), ranked with a running count inside each
+    (group, bucket) and offset by the counts of the group's earlier buckets,
+    taken from a table of one row per (group, bucket). Every step is
+    deterministic, so a plan that uses the ranks twice reuses one computation.
     """
     group = list(group)
+    spark = df.sparkSession
+    parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    ordered = counts.repartitionByRange(*group, value).withColumn("_pid", F.spark_partition_id())
-    in_part = Window.partitionBy("_pid").orderBy(*group, value).rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_local", F.coalesce(F.sum("cnt").over(in_part), F.lit(0)))
-    totals = local.groupBy("_pid").agg(F.sum("cnt").alias("_part_total"))
+    v = F.col(value).cast("double")
+    if parts > 1:
+        probs = [i / parts for i in range(1, parts)]
+        cuts = counts.select(F.percentile_approx(v, probs, 10000)).first()[0] or []
+        cuts = sorted(set(float(c) for c in cuts))
+    else:
+        cuts = []
+    if cuts:
+        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < v))
+    else:
+        bucket = F.lit(0)
+    counts = counts.withColumn("_b", bucket.cast("int"))
+    in_bucket = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_local", F.coalesce(F.sum("cnt").over(in_bucket), F.lit(0)))
+    totals = counts.groupBy(*group, "_b").agg(F.sum("cnt").alias("_bucket_total"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_part_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        *[F.col(k).alias(f"_o_{k}") for k in [*group, "_b"]],
+        F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"),
     )
-    ranked = local.join(F.broadcast(offsets), "_pid").withColumn("_global", F.col("_offset") + F.col("_local"))
-    if group:
-        starts = ranked.groupBy(*group).agg(F.min("_global").alias("_start"))
-        ranked = ranked.join(F.broadcast(starts), group)
-    else:
-        ranked = ranked.withColumn("_start", F.lit(0).cast("long"))
-    return ranked.select(*group, value, "cnt", (F.col("_global") - F.col("_start")).alias("rank_lo"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in [*group, "_b"]]
+    ranked = local.join(F.broadcast(offsets), cond).select(
+        *group, value, "cnt", (F.col("_offset") + F.col("_local")).alias("rank_lo")
+    )
+    return ranked
 
 
 def exact_quantiles(
@@ -56,7 +72,10 @@ def exact_quantiles(
     """Per group and probability: ``n`` (non-null values) and the interpolated ``quantile``.
 
     The quantile sits at 0-based position ``p (n - 1)`` of the sorted values,
-    interpolated linearly between the neighbouring order statistics.
+    interpolated linearly between the neighbouring order statistics. The
+    ranked distinct values meet a broadcast table of target positions (groups
+    x probabilities) in one join, and one aggregation picks the two order
+    statistics per target.
     """
     group = list(group)
     ranked = ranked_values(df, value, group)
@@ -66,28 +85,29 @@ def exact_quantiles(
         .withColumn("_h", F.col("probability") * (F.col("n") - 1))
         .withColumn("_lo", F.floor("_h"))
         .withColumn("_hi", F.ceil("_h"))
+        .select(*[F.col(g).alias(f"_t_{g}") for g in group], "probability", "n", "_h", "_lo", "_hi")
     )
-    both = targets.select(
-        *[F.col(g).alias(f"_t_{g}") for g in group],
-        F.col("probability").alias("_t_p"),
-        F.explode(F.array("_lo", "_hi")).alias("_pos"),
-    ).distinct()
-    cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in group] + [
-        F.col("_pos") >= F.col("rank_lo"),
-        F.col("_pos") < F.col("rank_lo") + F.col("cnt"),
-    ]
-    found = ranked.join(F.broadcast(both), cond, "inner").select(
-        *[F.col(f"_t_{g}").alias(g) for g in group],
-        F.col("_t_p").alias("probability"),
-        "_pos",
-        F.col(value).cast("double").alias("_v"),
+    top = F.col("rank_lo") + F.col("cnt")
+    lo_in = (F.col("_lo") >= F.col("rank_lo")) & (F.col("_lo") < top)
+    hi_in = (F.col("_hi") >= F.col("rank_lo")) & (F.col("_hi") < top)
+    cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in group] + [lo_in | hi_in]
+    found = ranked.join(F.broadcast(targets), cond, "inner")
+    v = F.col(value).cast("double")
+    out = found.groupBy(*[f"_t_{g}" for g in group], "probability").agg(
+        F.first("n").alias("n"),
+        F.first("_h").alias("_h"),
+        F.first("_lo").alias("_lo"),
+        F.max(F.when(lo_in, v)).alias("_v_lo"),
+        F.max(F.when(hi_in, v)).alias("_v_hi"),
     )
-    lo = found.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_v_lo")
-    hi = found.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_v_hi")
-    keys = [*group, "probability"]
-    out = targets.join(lo, [*keys, "_lo"], "left").join(hi, [*keys, "_hi"], "left")
     q = F.col("_v_lo") + (F.col("_h") - F.col("_lo")) * (F.col("_v_hi") - F.col("_v_lo"))
-    return out.select(*group, "probability", "n", q.alias("quantile"))
+    return out.select(*[F.col(f"_t_{g}").alias(g) for g in group], "probability", "n", q.alias("quantile"))
+
+
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list:
+    """The exact quantiles of ``value`` as Python floats (model parameters), in ``probs`` order."""
+    got = {r.probability: r.quantile for r in exact_quantiles(df, value, probs).collect()}
+    return [got.get(float(p)) for p in probs]
 
 
 def wide_quantiles(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import daypart, days_between, months_between_calendar
-from curbside.operators.quantiles import exact_quantiles
+from curbside.operators.quantiles import exact_quantiles, quantile_values
 from curbside.operators.sequence import last_by_order, with_order_gaps, with_running_features
 from curbside.plans.sql_common import MEMBER_ORDER_GAPS_SQL, with_clean
 from curbside.sources import tables
@@ -311,13 +311,10 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("x")
     ).select("x.*")
-    q = exact_quantiles(long, "v", probs, ["measure"])
-    cut_aggs = [
-        F.max(F.when((F.col("measure") == m) & (F.col("probability") == p), F.col("quantile"))).alias(f"{m}_{i}")
-        for m in ("recency", "frequency", "monetary")
-        for i, p in enumerate(probs)
-    ]
-    cuts = q.agg(F.struct(*cut_aggs).alias("c")).scalar()
+    q = exact_quantiles(long, "v", probs, ["measure"]).collect()
+    cut = {(r.measure, r.probability): r.quantile for r in q}
+    cuts = {f"{m}_{i}": F.lit(cut.get((m, float(p)))) for m in ("recency", "frequency", "monetary")
+            for i, p in enumerate(probs)}
     r = _score("recency", [cuts[f"recency_{i}"] for i in range(4)], True)
     f = _score("frequency", [cuts[f"frequency_{i}"] for i in range(4)], False)
     m = _score("monetary", [cuts[f"monetary_{i}"] for i in range(4)], False)
@@ -379,8 +376,8 @@ def top_spender_days(spark: SparkSession, data_dir: str, q: float = 0.8) -> Data
     """Members at or above the ``q`` quantile of lifetime spend; their daily orders, mean and total."""
     mo = tables.member_orders(spark, data_dir)
     spend = mo.groupBy("customer_id").agg(F.sum("order_total").cast("double").alias("spend"))
-    threshold = exact_quantiles(spend, "spend", [q]).select("quantile").scalar()
-    top = spend.filter(F.col("spend") >= threshold).select("customer_id")
+    (threshold,) = quantile_values(spend, "spend", [q])
+    top = spend.filter(F.col("spend") >= F.lit(threshold)).select("customer_id")
     days = mo.join(top, "customer_id", "left_semi").groupBy(F.to_date("order_ts").alias("order_date"))
     return days.agg(
         F.count(F.lit(1)).alias("orders"),
