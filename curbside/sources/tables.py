@@ -38,25 +38,26 @@ def dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return F.broadcast(read_table(spark, data_dir, name))
 
 
-def first_loaded_orders(header: DataFrame) -> DataFrame:
+def first_loaded_orders(header: DataFrame, columns=None) -> DataFrame:
     """One row per order_id: the earliest landed copy, with ``first_loaded_ts``.
 
-    Rows with the same order_id and loaded_ts are exact copies, so picking the
-    row with the smallest loaded_ts is deterministic. It is one aggregation
-    with a map-side partial step, so repeated ids never meet in one task
-    before being reduced.
+    Rows with the same order_id and loaded_ts are exact copies, so taking each
+    column from the row with the smallest loaded_ts is deterministic. Each
+    column is its own ``min_by`` over primitive values, which keeps the
+    aggregation hash-based with a map-side partial step and lets the scan read
+    only the columns a job needs.
     """
-    cols = [c for c in ORDER_COLUMNS if c != "order_id"]
+    cols = [c for c in (columns or ORDER_COLUMNS) if c != "order_id"]
     picked = header.groupBy("order_id").agg(
-        F.min_by(F.struct(*cols), F.col("loaded_ts")).alias("r"),
+        *[F.min_by(F.col(c), F.col("loaded_ts")).alias(c) for c in cols],
         F.min("loaded_ts").alias("first_loaded_ts"),
     )
-    return picked.select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols], "first_loaded_ts")
+    return picked
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, once per order_id (without the landing timestamp)."""
-    return first_loaded_orders(read_table(spark, data_dir, "order_header")).drop("first_loaded_ts")
+def orders(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Orders, once per order_id (without the landing timestamp); optionally only ``columns``."""
+    return first_loaded_orders(read_table(spark, data_dir, "order_header"), columns).drop("first_loaded_ts")
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
