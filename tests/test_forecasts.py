@@ -62,3 +62,21 @@ def test_member_spend_beats_mean(spark, sf001):
     base = np.sqrt(np.mean([(r.actual_spend - train_mean) ** 2 for r in test]))
     assert all(np.isfinite(r.predicted_spend) for r in rows)
     assert rmse < base
+
+
+def test_spend_regressor_comparison_laws(spark, sf001):
+    rows = forecasts.spend_regressor_comparison(spark, sf001).collect()
+    per_split = {}
+    for r in rows:
+        per_split.setdefault(r.split, set()).add(r.rows)
+        assert r.rmse == pytest.approx(np.sqrt(r.mse))
+    assert all(len(v) == 1 for v in per_split.values())
+    lin = [r for r in rows if r.model == "linear" and r.split == "train"][0]
+    assert lin.r2 >= 0
+
+
+def test_feature_selection_laws(spark, sf001):
+    rows = sorted(forecasts.spend_feature_selection(spark, sf001).collect(), key=lambda r: r.threshold)
+    kept = [r.kept for r in rows]
+    assert kept == sorted(kept, reverse=True)
+    assert min(kept) >= 1

@@ -58,3 +58,14 @@ def test_importance_laws(spark, sf001):
     assert len(names) == len(set(names))
     assert sum(r.importance for r in imp) == pytest.approx(1.0)
     assert min(r.rank for r in imp) == 1
+
+
+def test_classifier_comparison_laws(spark, sf001):
+    rows = models.churn_classifier_comparison(spark, sf001).collect()
+    per_split = {}
+    for r in rows:
+        per_split.setdefault(r.split, set()).add(r.members)
+        assert 0 <= r.accuracy <= 1
+    assert all(len(v) == 1 for v in per_split.values())
+    assert {r.model for r in rows} >= {"logistic", "decision_tree", "random_forest", "adaboost", "boosted_trees",
+                                       "neural_net"}
