@@ -366,14 +366,10 @@ def spend_feature_selection(spark: SparkSession, data_dir: str, thresholds=(0.0,
     return spark.createDataFrame(out, "threshold double, kept int, kept_features string, test_rmse double")
 
 
-def segment_sales_forecast(spark: SparkSession, data_dir: str, segments: DataFrame | None = None) -> DataFrame:
-    """Member sales per segment and city for the next 1, 3 and 12 months against the preceding periods.
+def _segment_monthly_forecast(spark: SparkSession, data_dir: str, segments: DataFrame | None = None):
+    """Monthly member sales forecast per segment and city for the 12 months after the data ends.
 
-    A linear model of monthly sales on members, month of year and the
-    segment and city indicators is fitted on the segment x city x month panel;
-    the forecast months follow the last month of the data. Output: one row
-    per segment, city and horizon with forecast and preceding actual sales
-    and the growth between them.
+    Returns (forecast rows with horizon ``h`` and ``prediction``, the panel, the last period).
     """
     seg = segments if segments is not None else seg_jobs.demographic_segments_kmodes(spark, data_dir).select(
         "customer_id", F.col("cluster").alias("segment")
@@ -396,16 +392,28 @@ def segment_sales_forecast(spark: SparkSession, data_dir: str, segments: DataFra
     ).withColumn("members_f", F.col("members").cast("double")).drop("members")
     model = pipe.fit(rows)
     _save(model, spark, "segment_sales_model")
-    last = panel.select(F.max("period")).scalar()
-    latest_members = rows.filter(F.col("period") == last).select("segment", "segment_s", "city", "members_f")
+    last = panel.select(F.max("period")).first()[0]
+    latest_members = rows.filter(F.col("period") == F.lit(last)).select("segment", "segment_s", "city", "members_f")
     horizon = latest_members.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn(
-        "period", F.add_months(last, F.col("h"))
+        "period", F.add_months(F.lit(last), F.col("h"))
     ).withColumn("month_f", F.month("period").cast("double"))
-    fc = model.transform(horizon)
+    return model.transform(horizon), panel, last
+
+
+def segment_sales_forecast(spark: SparkSession, data_dir: str, segments: DataFrame | None = None) -> DataFrame:
+    """Member sales per segment and city for the next 1, 3 and 12 months against the preceding periods.
+
+    A linear model of monthly sales on members, month of year and the
+    segment and city indicators is fitted on the segment x city x month panel;
+    the forecast months follow the last month of the data. Output: one row
+    per segment, city and horizon with forecast and preceding actual sales
+    and the growth between them.
+    """
+    fc, panel, last = _segment_monthly_forecast(spark, data_dir, segments)
     out = None
     for months in (1, 3, 12):
         f = fc.filter(F.col("h") <= months).groupBy("segment", "city").agg(F.sum("prediction").alias("forecast"))
-        a = panel.filter(F.col("period") > F.add_months(last, -months)).groupBy("segment", "city").agg(
+        a = panel.filter(F.col("period") > F.add_months(F.lit(last), -months)).groupBy("segment", "city").agg(
             F.sum("sales").alias("preceding")
         )
         r = f.join(a, ["segment", "city"], "left").select(
@@ -414,3 +422,33 @@ def segment_sales_forecast(spark: SparkSession, data_dir: str, segments: DataFra
         )
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def year_end_projection(spark: SparkSession, data_dir: str, segments: DataFrame | None = None) -> DataFrame:
+    """Member sales of the data's last year: year to date plus the next forecast month times the months left.
+
+    One row: year, ytd_sales, months_left, next_month_forecast, projected_sales,
+    last_year_same_period, last_year_sales, actual_growth_pct (year to date
+    against the same months a year earlier) and projected_growth_pct (projected
+    year against the whole previous year).
+    """
+    fc, panel, last = _segment_monthly_forecast(spark, data_dir, segments)
+    year, month = last.year, last.month
+    ytd = panel.filter(F.col("year") == year).agg(F.sum("sales")).first()[0] or 0.0
+    prev_same = panel.filter((F.col("year") == year - 1) & (F.col("month") <= month)).agg(F.sum("sales")).first()[0]
+    prev_all = panel.filter(F.col("year") == year - 1).agg(F.sum("sales")).first()[0]
+    nxt = fc.filter(F.col("h") == 1).agg(F.sum("prediction")).first()[0] or 0.0
+    left = 12 - month
+    projected = ytd + nxt * left
+    row = [(int(year), float(ytd), int(left), float(nxt), float(projected),
+            None if prev_same is None else float(prev_same), None if prev_all is None else float(prev_all))]
+    df = spark.createDataFrame(
+        row,
+        "year int, ytd_sales double, months_left int, next_month_forecast double, projected_sales double, "
+        "last_year_same_period double, last_year_sales double",
+    )
+    return df.select(
+        "*",
+        pct_change("ytd_sales", "last_year_same_period").alias("actual_growth_pct"),
+        pct_change("projected_sales", "last_year_sales").alias("projected_growth_pct"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType, TimestampNTZType, IntegerType
 
 from curbside.functions.columns import daypart
+from curbside.operators.relational import correlation_matrix
 from curbside.plans.sql_common import with_clean
 from curbside.sources import storage, tables
 
@@ -290,29 +291,7 @@ def weather_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("order_total").cast("double").alias("sales"), F.count(F.lit(1)).cast("double").alias("orders"))
     )
     weather = tables.dimension(spark, data_dir, "weather_daily").withColumnRenamed("city", "primary_city")
-    cd = days.join(weather, ["primary_city", "date_valid_std"], "left")
-    aggs = []
-    pairs = list(itertools.combinations(CORRELATION_VARIABLES, 2))
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)).alias(f"r{i}"),
-        ]
-    one = cd.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)):
-            rows.append(
-                F.struct(
-                    F.lit(x).alias("column_a"),
-                    F.lit(y).alias("column_b"),
-                    F.col(f"n{i}").cast("bigint").alias("pairs"),
-                    F.when(F.col(f"n{i}") >= 2, F.col(f"r{i}")).alias("correlation"),
-                )
-            )
-    return one.select(F.explode(F.array(*rows)).alias("x")).select("x.*")
+    return correlation_matrix(days.join(weather, ["primary_city", "date_valid_std"], "left"), CORRELATION_VARIABLES)
 
 
 def _corr_sql(a: str, b: str) -> str:
@@ -483,3 +462,39 @@ def segment_month_sales(segments: DataFrame, spark: SparkSession, data_dir: str)
         F.col("primary_city").alias("city"),
     ).agg(_sales().alias("sales"), F.count_distinct("order_id").alias("orders"),
           F.count_distinct("customer_id").alias("members"))
+
+
+def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with their order's time, truck, site and member and the item's and site's attributes.
+
+    The modelling table of the product and truck models; menu and locations
+    are fixed tables joined by broadcast.
+    """
+    menu = tables.dimension(spark, data_dir, "menu").select(
+        "menu_item_id", "menu_type", "truck_brand_name", "menu_item_name", "item_category", "item_subcategory",
+        "sale_price_usd", "cost_of_goods_usd",
+    )
+    loc = tables.dimension(spark, data_dir, "locations").select("location_id", "location", "city", "country")
+    o = tables.orders(spark, data_dir).select("order_id", "order_ts", "truck_id", "location_id", "customer_id")
+    return (
+        tables.lines(spark, data_dir)
+        .join(o, "order_id")
+        .join(menu, "menu_item_id", "left")
+        .join(loc, "location_id", "left")
+        .select(
+            "order_detail_id", "order_id", "line_number", "menu_item_id", "quantity", "unit_price", "price",
+            "order_ts", "truck_id", "location_id", "customer_id", "menu_type", "truck_brand_name", "menu_item_name",
+            "item_category", "item_subcategory", "sale_price_usd", "cost_of_goods_usd", "location", "city", "country",
+        )
+    )
+
+
+SALES_WIDE_TABLE_SQL = with_clean(
+    """
+SELECT l.order_detail_id, l.order_id, l.line_number, l.menu_item_id, l.quantity, l.unit_price, l.price,
+  o.order_ts, o.truck_id, o.location_id, o.customer_id, m.menu_type, m.truck_brand_name, m.menu_item_name,
+  m.item_category, m.item_subcategory, m.sale_price_usd, m.cost_of_goods_usd, c.location, c.city, c.country
+FROM lines l JOIN orders o USING (order_id) LEFT JOIN menu m USING (menu_item_id)
+LEFT JOIN locations c ON c.location_id = o.location_id
+"""
+)

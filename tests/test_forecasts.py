@@ -80,3 +80,9 @@ def test_feature_selection_laws(spark, sf001):
     kept = [r.kept for r in rows]
     assert kept == sorted(kept, reverse=True)
     assert min(kept) >= 1
+
+
+def test_year_end_projection(spark, sf001):
+    r = forecasts.year_end_projection(spark, sf001).first()
+    assert r.projected_sales == pytest.approx(r.ytd_sales + r.next_month_forecast * r.months_left)
+    assert 0 <= r.months_left <= 11

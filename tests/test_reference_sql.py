@@ -35,6 +35,7 @@ CASES = [
     (sales.truck_naive_forecast_metrics, sales.TRUCK_NAIVE_FORECAST_METRICS_SQL),
     (sales.last_order_snapshot_table, sales.LAST_ORDER_SNAPSHOT_TABLE_SQL),
     (sales.product_reporting_extract, sales.PRODUCT_REPORTING_EXTRACT_SQL),
+    (sales.sales_wide_table, sales.SALES_WIDE_TABLE_SQL),
     (churn_reports.country_window_churn, churn_reports.COUNTRY_WINDOW_CHURN_SQL),
     (churn_reports.monthly_churn_to_sales, churn_reports.MONTHLY_CHURN_TO_SALES_SQL),
     (churn_reports.city_month_panel, churn_reports.CITY_MONTH_PANEL_SQL),
