@@ -185,12 +185,12 @@ def item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = products.menu_catalog(spark, data_dir)
     code = F.create_map(*[x for k, v in SUBCATEGORY_CODES.items() for x in (F.lit(k), F.lit(v))])
     return cat.groupBy("menu_item_id").agg(
-        F.first("menu_type").alias("menu_type"),
-        F.first("truck_brand_name").alias("truck_brand_name"),
-        F.first("item_category").alias("item_category"),
-        F.first(code[F.col("item_subcategory")]).cast("double").alias("subcategory_code"),
-        F.first("sale_price_usd").cast("double").alias("sale_price"),
-        F.first("cost_of_goods_usd").cast("double").alias("cost_price"),
+        F.min("menu_type").alias("menu_type"),
+        F.min("truck_brand_name").alias("truck_brand_name"),
+        F.min("item_category").alias("item_category"),
+        F.min(code[F.col("item_subcategory")]).cast("double").alias("subcategory_code"),
+        F.min("sale_price_usd").cast("double").alias("sale_price"),
+        F.min("cost_of_goods_usd").cast("double").alias("cost_price"),
         *[F.coalesce(F.max(c), F.lit(0)).cast("double").alias(c) for c in ("healthy", "gluten_free", "dairy_free",
                                                                             "nut_free")],
     )

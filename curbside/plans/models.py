@@ -66,7 +66,7 @@ def churn_balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42, tr
     s = member_splits(spark, data_dir)
     if train_only:
         s = s.filter(F.col("split") == "train")
-    return undersample(s.select(KEY, LABEL), LABEL, KEY, seed)
+    return undersample(s.select(KEY, LABEL), LABEL, KEY, seed).select(KEY, LABEL)
 
 
 def preprocessing_stages():

@@ -191,7 +191,7 @@ def item_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     o = tables.orders(spark, data_dir).select("order_id", "order_ts")
     ln = tables.lines(spark, data_dir).join(o, "order_id").join(menu, "menu_item_id")
     yearly = ln.groupBy("menu_item_id", F.year("order_ts").alias("year")).agg(
-        F.sum("quantity").cast("bigint").alias("quantity"), F.first("sale_price_usd").alias("price")
+        F.sum("quantity").cast("bigint").alias("quantity"), F.max("sale_price_usd").alias("price")
     )
     yearly = yearly.withColumn("revenue", (F.col("quantity") * F.col("price")).cast("decimal(38,4)")).drop("price")
     prev = yearly.select(
