@@ -100,9 +100,23 @@ def fit_churn_model(spark: SparkSession, data_dir: str):
     model = Pipeline(stages=preprocessing_stages() + [boosted_classifier()]).fit(train)
     path = storage.model_path(spark, "churn_model")
     model.save(path)
+    storage.register_model(spark, "churn_model", data_dir, path)
     return model, rows, path
 
 
+def saved_churn_model(spark: SparkSession, data_dir: str):
+    """The churn model last saved for ``data_dir`` (fitted and saved first if there is none).
+
+    Returns (model loaded from storage, model rows, path).
+    """
+    path = storage.latest_model(spark, "churn_model", data_dir)
+    if path is None:
+        _, rows, path = fit_churn_model(spark, data_dir)
+    else:
+        rows = storage.save_table(_prepared_splits(spark, data_dir), "churn_model_rows")
+    return PipelineModel.load(path), rows, path
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with churn_probability (of churned = 1) and predicted_churn (probability >= 0.5)."""
     out = model.transform(rows)
@@ -120,8 +134,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every member of the feature table with the saved churn model and write the scores."""
-    _, rows, path = fit_churn_model(spark, data_dir)
-    loaded = PipelineModel.load(path)
+    loaded, rows, _ = saved_churn_model(spark, data_dir)
     scored = score(loaded, rows).select(KEY, "churn_probability", "predicted_churn")
     return storage.save_table(scored, "churn_scores")
 
@@ -150,7 +163,7 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn model's predictors ranked by importance (ties by name)."""
-    model, _, _ = fit_churn_model(spark, data_dir)
+    model, _, _ = saved_churn_model(spark, data_dir)
     pairs = feature_importance(model)
     df = spark.createDataFrame(pairs, "feature string, importance double")
     return df.withColumn(

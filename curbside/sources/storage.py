@@ -9,9 +9,11 @@ table name is a session view that always points at its latest write.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WORK_SUBDIR = "curbside-work"
 
@@ -73,3 +75,41 @@ def read_csv(spark: SparkSession, paths, schema) -> DataFrame:
 def model_path(spark: SparkSession, name: str) -> str:
     """A fresh folder to save a fitted model to."""
     return new_path(spark, "models", name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+_REGISTRY_SCHEMA = "key string, path string, saved_at double"
+
+
+def register_model(spark: SparkSession, name: str, key: str, path: str) -> None:
+    """Record that the model ``name`` fitted on ``key`` (a data folder) is saved at ``path``.
+
+    The registry only grows: every record is a new file, so nothing is
+    overwritten.
+    """
+    rec = spark.createDataFrame([(key, path, time.time())], _REGISTRY_SCHEMA)
+    rec.coalesce(1).write.mode("append").json(f"{work_root(spark)}/registry/{name}")
+
+
+def latest_model(spark: SparkSession, name: str, key: str) -> str | None:
+    """Path of the most recently registered model ``name`` for ``key``, if any."""
+    folder = f"{work_root(spark)}/registry/{name}"
+    if not path_exists(spark, folder):
+        return None
+    rows = (
+        spark.read.schema(_REGISTRY_SCHEMA)
+        .json(folder)
+        .filter(F.col("key") == key)
+        .orderBy(F.desc("saved_at"))
+        .limit(1)
+        .collect()
+    )
+    if not rows or not path_exists(spark, rows[0].path):
+        return None
+    return rows[0].path

@@ -30,6 +30,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from curbside.sources.storage import path_exists
 from curbside.sources.tables import first_loaded_orders
 
 FEED_SCHEMA = StructType(
@@ -47,9 +48,7 @@ FEED_SCHEMA = StructType(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return path_exists(spark, path)
 
 
 def _read_or_none(spark: SparkSession, path: str):

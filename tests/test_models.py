@@ -69,3 +69,15 @@ def test_classifier_comparison_laws(spark, sf001):
     assert all(len(v) == 1 for v in per_split.values())
     assert {r.model for r in rows} >= {"logistic", "decision_tree", "random_forest", "adaboost", "boosted_trees",
                                        "neural_net"}
+
+
+def test_scoring_uses_saved_model(spark, sf001):
+    _, _, path = models.fit_churn_model(spark, sf001)
+    _, _, loaded_path = models.saved_churn_model(spark, sf001)
+    assert loaded_path == path
+    scored = models.churn_scoring(spark, sf001)
+    n = scored.count()
+    assert n == scored.select("customer_id").distinct().count()
+    assert scored.filter(~F.col("churn_probability").between(0, 1)).count() == 0
+    again = models.churn_scoring(spark, sf001)
+    assert scored.join(again, ["customer_id", "churn_probability", "predicted_churn"]).count() == n
