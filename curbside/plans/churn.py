@@ -69,12 +69,12 @@ def churn_features(
     m = tables.members(spark, data_dir).select(
         "customer_id", "birthday_date", "country", *TEXT_COLUMNS
     )
-    j = per_member.join(m, "customer_id")
+    j = per_member.join(m, "customer_id").withColumn("_anchor", F.to_date(anchor))
     length = days_between("first_ts", "held_out_ts")
     to_next = days_between("last_ts", "held_out_ts")
     out = j.select(
         "customer_id",
-        F.datediff(F.to_date(anchor), F.to_date("last_ts")).cast("int").alias("recency"),
+        F.datediff(F.col("_anchor"), F.to_date("last_ts")).cast("int").alias("recency"),
         "frequency",
         "monetary",
         "avg_days_between_purchase",
@@ -84,7 +84,7 @@ def churn_features(
         length.cast("int").alias("length_of_relationship"),
         safe_div("frequency", length).alias("relative_purchase_frequency"),
         safe_div("monetary", length).alias("relative_purchase_monetary"),
-        (F.year(anchor) - F.year("birthday_date")).cast("int").alias("age"),
+        (F.year("_anchor") - F.year("birthday_date")).cast("int").alias("age"),
         *TEXT_COLUMNS,
         to_next.cast("int").alias("days_to_next_order"),
         (to_next > days).cast("int").alias("churned"),
