@@ -103,17 +103,19 @@ def member_tenure_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenure since the first order, orders in the latest month, mean orders per active month of year."""
     mo = tables.member_orders(spark, data_dir)
     anchor = mo.select(F.max("order_ts")).scalar()
-    in_last_month = (F.year("order_ts") == F.year(anchor)) & (F.month("order_ts") == F.month(anchor))
-    per = mo.groupBy("customer_id").agg(
+    a = mo.withColumn("_a", anchor)
+    in_last_month = (F.year("order_ts") == F.year("_a")) & (F.month("order_ts") == F.month("_a"))
+    per = a.groupBy("customer_id").agg(
         F.min("order_ts").alias("first_ts"),
+        F.max("_a").alias("_a"),
         F.count(F.lit(1)).alias("orders"),
         F.count_if(in_last_month).alias("orders_last_month"),
         F.count_distinct(F.month("order_ts")).alias("active_months"),
     )
     return per.select(
         "customer_id",
-        days_between("first_ts", anchor).cast("int").alias("tenure_days"),
-        months_between_calendar("first_ts", anchor).cast("int").alias("tenure_months"),
+        days_between("first_ts", "_a").cast("int").alias("tenure_days"),
+        months_between_calendar("first_ts", "_a").cast("int").alias("tenure_months"),
         F.col("orders_last_month").cast("bigint").alias("orders_last_month"),
         (F.col("orders") / F.col("active_months")).alias("mean_orders_per_month"),
     )

@@ -129,16 +129,15 @@ FROM orders o LEFT JOIN truck t USING (truck_id) GROUP BY 1, 2, 3
 )
 
 
-def _latest_month(o: DataFrame):
+def _in_latest_month(o: DataFrame) -> DataFrame:
+    """Orders in the calendar month of the greatest order_ts (one reference to the anchor)."""
     latest = o.select(F.max("order_ts")).scalar()
-    return F.year(latest), F.month(latest)
+    return o.filter(F.trunc(F.to_date("order_ts"), "month") == F.trunc(F.to_date(latest), "month"))
 
 
 def truck_last_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each truck's sales in the latest month of the data."""
-    o = tables.orders(spark, data_dir)
-    y, m = _latest_month(o)
-    last = o.filter((F.year("order_ts") == y) & (F.month("order_ts") == m))
+    last = _in_latest_month(tables.orders(spark, data_dir))
     return last.groupBy("truck_id", F.year("order_ts").alias("year"), F.month("order_ts").alias("month")).agg(
         _sales().alias("total_sales_per_month")
     )
@@ -158,10 +157,8 @@ GROUP BY 1, 2, 3
 
 def city_last_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each truck city's sales in the latest month of the data (unknown trucks dropped)."""
-    o = tables.orders(spark, data_dir)
-    y, m = _latest_month(o)
     truck = tables.dimension(spark, data_dir, "truck").select("truck_id", "primary_city")
-    last = o.filter((F.year("order_ts") == y) & (F.month("order_ts") == m)).join(truck, "truck_id")
+    last = _in_latest_month(tables.orders(spark, data_dir)).join(truck, "truck_id")
     return last.groupBy(
         F.col("primary_city").alias("city"), F.year("order_ts").alias("year"), F.month("order_ts").alias("month")
     ).agg(_sales().alias("sales"))
