@@ -6,6 +6,8 @@ aggregations; forecasts score every city, truck, item or member in one job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -357,12 +359,14 @@ def spend_feature_selection(spark: SparkSession, data_dir: str, thresholds=(0.0,
     full = _spend_gbt().fit(train)
     imp = dict(zip(SPEND_FEATURES, full.stages[-1].featureImportances.toArray().tolist()))
     ranked = sorted(SPEND_FEATURES, key=lambda c: (-imp[c], c))
-    out = []
-    for t in thresholds:
+    def refit(t):
         kept = [c for c in ranked if imp[c] > t] or ranked[:1]
         m = _spend_gbt(kept).fit(train)
         rmse = regression_metrics(m.transform(test).withColumn("split", F.lit("test")), "target").first().rmse
-        out.append((float(t), len(kept), ", ".join(kept), float(rmse)))
+        return (float(t), len(kept), ", ".join(kept), float(rmse))
+
+    with ThreadPoolExecutor(max_workers=len(thresholds)) as pool:
+        out = list(pool.map(refit, thresholds))
     return spark.createDataFrame(out, "threshold double, kept int, kept_features string, test_rmse double")
 
 

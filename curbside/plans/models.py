@@ -8,6 +8,8 @@ and the classifier are one ``Pipeline`` fitted on train only and saved as one
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -197,8 +199,8 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     train_x = _with_folds(data.filter(F.col("split") == "train"))
     n_train = train_x.count()
     n_features = len(prep.stages[-1].getInputCols())
-    results = []
-    for name, clf in _classifiers().items():
+    def fit_one(item):
+        name, clf = item
         if name == "logistic":
             grid = ParamGridBuilder().addGrid(clf.regParam, [1.0 / (c * n_train) for c in (0.1, 1.0, 10.0)]).build()
             cv = CrossValidator(
@@ -212,11 +214,14 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
             fitted = cv.fit(train_x).bestModel
         else:
             fitted = clf.fit(train_x)
-        results.append(accuracy_by_split(fitted.transform(data), LABEL).withColumn("model", F.lit(name)))
-    mlp = MultilayerPerceptronClassifier(
+        return accuracy_by_split(fitted.transform(data), LABEL).withColumn("model", F.lit(name))
+
+    candidates = dict(_classifiers())
+    candidates["neural_net"] = MultilayerPerceptronClassifier(
         labelCol=LABEL, featuresCol="features", layers=[n_features, 10, 2], seed=42, maxIter=200
     )
-    results.append(accuracy_by_split(mlp.fit(train_x).transform(data), LABEL).withColumn("model", F.lit("neural_net")))
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        results = list(pool.map(fit_one, candidates.items()))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -254,13 +259,21 @@ def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train_x = storage.save_table(_with_folds(prep.transform(train)), "churn_grid_train")
     folds = 5
     fold_frames = [(train_x.filter(F.col("fold") != k), train_x.filter(F.col("fold") == k)) for k in range(folds)]
+    points = _grid_points()
+
+    def fold_accuracy(task):
+        (family, params), (fit_part, test_part) = task
+        m = _family_estimator(family, params).fit(fit_part)
+        return float(
+            m.transform(test_part).select(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
+        )
+
+    tasks = [(pt, ff) for pt in points for ff in fold_frames]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        accs_flat = list(pool.map(fold_accuracy, tasks))
     out_rows = []
-    for family, params in _grid_points():
-        accs = []
-        for fit_part, test_part in fold_frames:
-            m = _family_estimator(family, params).fit(fit_part)
-            a = m.transform(test_part).select(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
-            accs.append(float(a))
+    for i, (family, params) in enumerate(points):
+        accs = accs_flat[i * folds:(i + 1) * folds]
         mean = sum(accs) / folds
         std = (sum((a - mean) ** 2 for a in accs) / (folds - 1)) ** 0.5
         out_rows.append((family, ", ".join(f"{k}={v}" for k, v in params.items()), mean, std, params))
