@@ -81,3 +81,14 @@ def test_scoring_uses_saved_model(spark, sf001):
     assert scored.filter(~F.col("churn_probability").between(0, 1)).count() == 0
     again = models.churn_scoring(spark, sf001)
     assert scored.join(again, ["customer_id", "churn_probability", "predicted_churn"]).count() == n
+
+
+def test_grid_search_laws(spark, sf001):
+    rows = models.churn_grid_search(spark, sf001).collect()
+    fams = {r.family for r in rows}
+    assert fams == {"decision_tree", "random_forest", "boosted_trees"}
+    for f in fams:
+        assert sum(r.best for r in rows if r.family == f) == 1
+        best = [r for r in rows if r.family == f and r.best == 1][0]
+        assert best.mean_accuracy == max(r.mean_accuracy for r in rows if r.family == f)
+    assert all(0 <= r.mean_accuracy <= 1 for r in rows)
