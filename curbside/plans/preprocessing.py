@@ -7,6 +7,7 @@ applies it to every member, so the fitted limits never see test or holdout.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -130,17 +131,19 @@ def churn_preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "sales": Pipeline(stages=[OneHot(cols=churn.TEXT_COLUMNS), MinMax(exclude=models.NOT_PREDICTORS)]),
     }
-    outs = []
-    for name, pipe in chains.items():
+
+    def fit_chain(item):
+        name, pipe = item
         fitted = pipe.fit(train_rows)
         fitted.save(storage.model_path(spark, f"preprocess_{name}"))
         t = fitted.transform(rows)
         width = len(t.columns)
-        outs.append(
-            t.groupBy("split").agg(F.count(F.lit(1)).alias("members")).select(
-                F.lit(name).alias("chain"), "split", "members", F.lit(width).alias("columns")
-            )
+        return t.groupBy("split").agg(F.count(F.lit(1)).alias("members")).select(
+            F.lit(name).alias("chain"), "split", "members", F.lit(width).alias("columns")
         )
+
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        outs = list(pool.map(fit_chain, chains.items()))
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
