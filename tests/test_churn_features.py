@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows, duck_rows
+from sparkcheck import assert_same_rows, duck_rows
 
 from curbside.plans import churn
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from sparkcheck import assert_same_rows, duck_rows
 
 from curbside.plans import churn_reports, members, products, profiling, sales
 
