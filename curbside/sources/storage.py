@@ -24,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + _WORK_SUBDIR
         spark.sparkContext.setCheckpointDir(root)
@@ -60,6 +62,17 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return stored
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared work folder and read it back.
+
+    Like a checkpoint: later steps start from stored rows, which survive the
+    loss of any executor.
+    """
+    path = new_path(df.sparkSession, "steps", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, name: str) -> str:
     """Export ``df`` as a CSV folder with a header line; returns its path."""
     path = new_path(df.sparkSession, "csv", name)
