@@ -54,9 +54,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     )
     windows = storage.materialize(windows, "line-windows")
     place = F.struct("document", "line")
-    kinds = windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = kinds.filter(~F.col("first").eqNullSafe(F.col("last")))
-    shared = windows.join(repeated, "key")
+    kinds = windows.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    shared = windows.join(kinds.filter("n > 1").drop("n"), "key")
     window = F.struct("line", "span", "key", place.eqNullSafe(F.col("first")).alias("first"))
     return shared.groupBy("document").agg(F.collect_list(window).alias("windows"))
 
