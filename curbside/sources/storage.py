@@ -69,7 +69,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     loss of any executor.
     """
     path = new_path(df.sparkSession, "steps", name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
