@@ -130,7 +130,7 @@ def learn_filters(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> L
 
 
 def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; only ``text`` is looked at."""
+    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names; only ``text`` is looked at."""
     sent = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("lang_pred string, score double")
@@ -146,13 +146,14 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             some = values[start:stop]
             share = _shares_of_all(learned, [text.encode() for text in some])
             for text, row in zip(some, share, strict=True):
-                known = len(row) and (row.any() or any(map(str.isalpha, text)))
+                known = len(row) and any(map(str.isalpha, text))
                 names.append(learned.languages[int(row.argmax())] if known else UNKNOWN)
                 scores.append(float(row.max()) if known else 0.0)
             start = stop
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
-    return docs.withColumn("_language", predicted("text")).select(*docs.columns, "_language.*")
+    others = [name for name in docs.columns if name not in ("lang_pred", "score")]
+    return docs.select(*others, predicted("text").alias("_language")).select(*others, "_language.*")
 
 
 def _shares_of_all(filters: LanguageFilters, texts: list[bytes]) -> np.ndarray:

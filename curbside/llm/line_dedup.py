@@ -91,13 +91,16 @@ def _kept_lines(lines: Column, windows: Column) -> Column:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with passages seen before cut from ``text``, and the number of lines cut in ``removed_lines``."""
+    """``docs`` with passages seen before cut from ``text``.
+
+    ``removed_lines`` counts the lines cut; it replaces a column of that name.
+    """
     windows = repeated_windows(docs)
     rows = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
     joined = rows.join(windows, F.col("_document").eqNullSafe(windows.document), "left")
     # Lines are stored as an array, so the functions below refer to it without splitting the text again.
-    others = [rows[name] for name in docs.columns if name != "text"]
-    marked = joined.select(*others, F.split(rows.text, "\n").alias("_lines"), F.col("windows").alias("_windows"))
+    others = [rows[name] for name in docs.columns if name not in ("text", "removed_lines")]
+    marked = joined.select(*others, F.split(rows.text, "\n").alias("_lines"), windows.windows.alias("_windows"))
     marked = storage.materialize(marked, "marked-lines")
     clashing = F.lit(clashing_keys(marked).first().keys).cast("array<bigint>")
     marked = marked.withColumn("_seen", F.filter("_windows", lambda w: ~w["first"] & ~F.array_contains(clashing, w["key"])))
@@ -105,7 +108,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     out = marked.withColumn("_kept", kept).withColumns(
         {"text": F.array_join("_kept", "\n"), "removed_lines": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0))}
     )
-    return out.select(*docs.columns, "removed_lines")
+    return out.select(*[name for name in docs.columns if name != "removed_lines"], "removed_lines")
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

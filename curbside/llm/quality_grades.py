@@ -13,7 +13,7 @@ rated texts, drawn by hashed id; every text is then scored.
 
 Null texts count as empty and get the score of a text without words. Rated
 documents without a text, and ratings that are null, are not trained on.
-Without ratings every text gets the same score and none is rejected.
+Without ratings every text gets the highest grade and none is rejected.
 """
 
 from __future__ import annotations
@@ -146,12 +146,22 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, grades: int, training_text
     rows = storage.materialize(texts.mapInArrow(featured, "grade int, features array<int>"), "rated-features")
     model = rows.coalesce(1).mapInArrow(fitted, "weights binary, thresholds binary").first()
     if model is None:
-        return GradeModel(np.zeros(1 << HASH_BITS, np.float32), np.full(grades - 1, -1.0))
+        return GradeModel(np.zeros(1 << HASH_BITS, np.float32), np.full(grades - 1, -np.inf))
     return GradeModel(np.frombuffer(model.weights, np.float32), np.frombuffer(model.thresholds))
 
 
 def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
-    """``docs`` with ``expected_grade``, ``top_probability`` and ``keep``."""
+    """``docs`` with ``expected_grade``, ``top_probability`` and ``keep``, which replace columns of these names."""
+    others = [name for name in docs.columns if name not in ("expected_grade", "top_probability", "keep")]
+    rows = _with_grades(docs, model)
+    return rows.select(*others, "_graded.*", _good().alias("keep"))
+
+
+def _good() -> Column:
+    return F.col("_graded.top_probability") >= KEEP_FROM
+
+
+def _with_grades(docs: DataFrame, model: GradeModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("expected_grade double, top_probability double")
@@ -159,8 +169,7 @@ def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
         tails = np.array([sent.value.tails(text.as_py()) for text in texts]).reshape(len(texts), -1)
         return pa.StructArray.from_arrays([pa.array(tails.sum(1)), pa.array(tails[:, -1])], names=["expected_grade", "top_probability"])
 
-    rows = docs.withColumn("_graded", graded("text"))
-    return rows.select(*docs.columns, "_graded.*", (F.col("_graded.top_probability") >= KEEP_FROM).alias("keep"))
+    return docs.withColumn("_graded", graded("text"))
 
 
 def label_grade(quality: Column, toxic: Column) -> Column:
@@ -182,4 +191,4 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without the texts that the classifier rejects."""
-    return grade_texts(docs, learn_from_labels(spark, docs, data_dir)).filter("keep").select(*docs.columns)
+    return _with_grades(docs, learn_from_labels(spark, docs, data_dir)).filter(_good()).select(*docs.columns)

@@ -134,22 +134,29 @@ def plan_passes(
     return storage.materialize(planned.select("source", "weight", "passes", "full", "stop_order", "stop_rank"), "source-plan")
 
 
-def mix(rows: DataFrame, has_tokens: Column, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """``rows`` as often as ``plan`` gives them, with ``turn`` (the pass, from 0), ``weight`` and ``position``."""
+def _given(rows: DataFrame, has_tokens: Column, plan: DataFrame, seed: int) -> DataFrame:
+    """``rows`` as often as ``plan`` gives them, with the plan's columns and ``turn`` after an underscore."""
     placed = _placed(rows.withColumn("_tokens", has_tokens), seed)
-    plan = plan.withColumnRenamed("source", "_source")
+    plan = plan.select([F.col(name).alias(f"_{name}") for name in plan.columns])
     joined = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & F.col("_tokens"), "left")
-    order = _order(F.col("_block"), F.col("full"))
-    partly = (order < F.col("stop_order")) | ((order == F.col("stop_order")) & (F.col("_rank") <= F.col("stop_rank")))
-    times = F.coalesce(F.col("full") + F.coalesce(partly, F.lit(False)).cast("long"), F.lit(1))
+    order = _order(F.col("_block"), F.col("_full"))
+    partly = (order < F.col("_stop_order")) | ((order == F.col("_stop_order")) & (F.col("_rank") <= F.col("_stop_rank")))
+    times = F.coalesce(F.col("_full") + F.coalesce(partly, F.lit(False)).cast("long"), F.lit(1))
     turns = F.filter(F.sequence(F.lit(0).cast("long"), times), lambda turn: turn < times)
-    given = joined.select("*", F.explode(turns).alias("turn"))
-    within = (_order(F.col("_block"), F.col("turn")) + F.pmod("_rank", F.lit(1 << 20)) / (1 << 20)) / BLOCKS
-    return given.select(
-        *[placed[name] for name in rows.columns],
-        "turn",
-        F.coalesce("weight", F.lit(0.0)).alias("weight"),
-        F.least(F.lit(1.0), (F.col("turn") + within) / F.coalesce("passes", F.lit(1.0))).alias("position"),
+    return joined.select("*", F.explode(turns).alias("_turn"))
+
+
+def mix(rows: DataFrame, has_tokens: Column, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """``rows`` as often as ``plan`` gives them, with ``turn`` (the pass, from 0), ``weight`` and ``position``.
+
+    The three replace columns of these names.
+    """
+    within = (_order(F.col("_block"), F.col("_turn")) + F.pmod("_rank", F.lit(1 << 20)) / (1 << 20)) / BLOCKS
+    return _given(rows, has_tokens, plan, seed).select(
+        *[name for name in rows.columns if name not in ("turn", "weight", "position")],
+        F.col("_turn").alias("turn"),
+        F.coalesce("_weight", F.lit(0.0)).alias("weight"),
+        F.least(F.lit(1.0), (F.col("_turn") + within) / F.coalesce("_passes", F.lit(1.0))).alias("position"),
     )
 
 
@@ -161,7 +168,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, **target) -> DataFrame:
     """``docs`` mixed to the weights of ``plan_passes``, which takes ``target``; only the columns of ``docs``."""
     plan = plan_passes(document_sizes(docs), **target)
-    return mix(docs, F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)), plan, target.get("seed", 0)).select(*docs.columns)
+    has_tokens = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return _given(docs, has_tokens, plan, target.get("seed", 0)).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

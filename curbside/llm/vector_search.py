@@ -114,7 +114,10 @@ def search_block(queries: dict, best: BestScores, low: int, vectors: np.ndarray,
 
 
 def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
-    """For each query its ``k`` best other vectors: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``."""
+    """For each query its ``k`` best other vectors: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+
+    ``is_query`` is a condition on ``vec_id``.
+    """
     spark = vectors.sparkSession
     usable = storage.materialize(usable_vectors(vectors).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
