@@ -194,11 +194,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs).filter("doc_id = component_id or doc_id is null")
-    staying = storage.materialize(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")), "staying")
-    chosen = staying.select(F.col("doc_id").alias("_chosen"))
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
-    return kept if staying.filter("n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    stays = F.coalesce(F.max(F.col("doc_id") == F.col("component_id")), F.lit(True))
+    by_id = near_duplicate_groups(docs).groupBy("doc_id").agg(stays.alias("stays"), F.count(F.lit(1)).alias("n"))
+    # Far fewer documents go than stay, so texts are matched with those that go.
+    going = storage.materialize(by_id.filter("not stays or n > 1"), "going")
+    dropped = going.filter("not stays").select(F.col("doc_id").alias("_dropped"))
+    kept = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return kept if going.filter("stays").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
