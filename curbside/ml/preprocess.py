@@ -146,6 +146,7 @@ def _yj_loglik_grid(df: DataFrame, cols, grid_by_col: dict) -> dict:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.signum("value") * F.log1p(F.abs("value"))).alias("j"),
         F.var_pop(yeo_johnson_col(F.col("value"), F.col("lam"))).alias("v"),
+        (F.min("value") < F.max("value")).alias("spread"),
     ).collect()
     found = {(r.column_name, r.lam): r for r in per}
     out = {}
@@ -153,7 +154,7 @@ def _yj_loglik_grid(df: DataFrame, cols, grid_by_col: dict) -> dict:
         scores = []
         for lam in grid_by_col[c]:
             r = found.get((c, float(lam)))
-            if r is None or r.v is None or r.v <= 0 or not math.isfinite(r.v):
+            if r is None or not r.spread or r.v is None or r.v <= 0 or not math.isfinite(r.v):
                 scores.append(-math.inf)
             else:
                 scores.append(-r.n / 2 * math.log(r.v) + (lam - 1) * r.j)
@@ -164,12 +165,15 @@ def _yj_loglik_grid(df: DataFrame, cols, grid_by_col: dict) -> dict:
 def fit_yeo_johnson(df: DataFrame, cols, lo: float = -5.0, hi: float = 5.0, points: int = 41, rounds: int = 4):
     """Maximum-likelihood Yeo-Johnson lambda per column by successively finer grids.
 
-    Each round scores ``points`` candidates per column in one aggregation and
-    narrows the search to the neighbourhood of the best one.
+    Each pass scores ``points`` candidates per column in one aggregation and
+    narrows the search to the neighbourhood of the best one. While the best one
+    lies on the edge of the range, the range moves on instead. A column without
+    spread keeps 1.
     """
     span = {c: (lo, hi) for c in cols}
     best = {c: 1.0 for c in cols}
-    for _ in range(rounds):
+    left = {c: rounds for c in cols}
+    while cols := [c for c in cols if left[c] > 0]:
         grids = {}
         for c in cols:
             a, b = span[c]
@@ -178,9 +182,13 @@ def fit_yeo_johnson(df: DataFrame, cols, lo: float = -5.0, hi: float = 5.0, poin
         scores = _yj_loglik_grid(df, cols, grids)
         for c in cols:
             i = max(range(points), key=lambda k: scores[c][k])
+            if scores[c][i] == -math.inf:
+                left[c] = 0
+                continue
             best[c] = grids[c][i]
-            step = grids[c][1] - grids[c][0]
-            span[c] = (best[c] - step, best[c] + step)
+            width = (hi - lo) / 2 if left[c] == rounds and i in (0, points - 1) else grids[c][1] - grids[c][0]
+            left[c] -= width < (hi - lo) / 2
+            span[c] = (best[c] - width, best[c] + width)
     return best
 
 
@@ -219,15 +227,31 @@ def fit_vocabulary(df: DataFrame, cols, drop_last: bool = True) -> dict:
 
 
 class OneHotModel(_FittedModel):
-    def output_columns(self) -> list[str]:
-        return [dummy_name(c, v) for c, vs in self._state().items() for v in vs]
+    def names(self) -> dict[tuple[str, str], str]:
+        """The indicator column of each (column, value).
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        cols = {}
+        Values that differ only in case or in replaced characters would share a
+        name; all but the first get a number at the end.
+        """
+        names, taken = {}, set()
         for c, vs in self._state().items():
             for v in vs:
-                cols[dummy_name(c, v)] = F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0))
-        return df.withColumns(cols)
+                base = name = dummy_name(c, v)
+                number = 1
+                while name.lower() in taken:
+                    number += 1
+                    name = f"{base}_{number}"
+                taken.add(name.lower())
+                names[c, v] = name
+        return names
+
+    def output_columns(self) -> list[str]:
+        return list(self.names().values())
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns(
+            {name: F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0)) for (c, v), name in self.names().items()}
+        )
 
 
 class OneHot(Estimator, _Configured, DefaultParamsReadable, DefaultParamsWritable):

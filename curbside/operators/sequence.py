@@ -13,8 +13,9 @@ instead:
   which has at most one row per member and calendar day, whatever the order
   volume.
 
-Windows over raw orders are partitioned by (member, day), so a busy member is
-spread over as many tasks as it has order days.
+Rows are dealt out by (member, day) before these windows run. Without that step
+Spark would keep a partitioning by member that an earlier join left behind, and
+a busy member's orders would stay together in one task.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def with_order_gaps(
     with null gaps.
     """
     keys = _keys(key)
-    o = orders.withColumn("_d", F.to_date(ts)).withColumn("_k", F.struct(F.col(ts), F.col(tie)))
+    o = orders.withColumn("_d", F.to_date(ts)).repartition(*keys, "_d").withColumn("_k", F.struct(F.col(ts), F.col(tie)))
     day_w = Window.partitionBy(*keys, "_d")
     o = o.withColumn("_is_last", F.col("_k") == F.max("_k").over(day_w)).withColumn(
         "_is_first", F.col("_k") == F.min("_k").over(day_w)
@@ -91,7 +92,7 @@ def with_running_features(
     Work is split in two levels: windows inside each (key, day) and prefix
     sums over the member-day table, which stays small for any member.
     """
-    o = orders.withColumn("_d", F.to_date(ts))
+    o = orders.withColumn("_d", F.to_date(ts)).repartition(key, "_d")
     in_day = Window.partitionBy(key, "_d").orderBy(F.col(ts), F.col(tie))
     in_day_range = (
         Window.partitionBy(key, "_d").orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,6 +13,8 @@ reproduces; both leak the label and are kept for comparability.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +45,27 @@ def churn_features(
     data_dir: str,
     country: str | None = "United States",
     days: int = 14,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """One row per member with at least two orders before the held-out orders.
 
     Held-out orders are all of a member's orders at its latest ``order_ts``;
     history is every earlier order. The anchor for recency and age is the
     latest history order over all members, taken before the country filter.
+
+    By default ``length_of_relationship`` and the two relative measures run up
+    to the held-out orders, so they hold part of the answer. With ``cutoff``,
+    history is every order before that time, no feature looks at a later one,
+    and a member who has not come back counts as churned.
     """
     mo = tables.member_orders(spark, data_dir)
-    last = mo.groupBy("customer_id").agg(F.max("order_ts").alias("held_out_ts"))
-    hist = mo.join(last, "customer_id").filter(F.col("order_ts") < F.col("held_out_ts"))
+    if cutoff is None:
+        last = mo.groupBy("customer_id").agg(F.max("order_ts").alias("held_out_ts"))
+        hist = mo.join(last, "customer_id").filter(F.col("order_ts") < F.col("held_out_ts"))
+    else:
+        at = F.lit(cutoff).cast("timestamp_ntz")
+        later = mo.filter(F.col("order_ts") >= at).groupBy("customer_id").agg(F.min("order_ts").alias("held_out_ts"))
+        hist = mo.filter(F.col("order_ts") < at).join(later, "customer_id", "left")
     anchor = hist.select(F.max("order_ts")).scalar()
     gaps = with_order_gaps(hist)
     per_member = gaps.groupBy("customer_id").agg(
@@ -70,7 +83,7 @@ def churn_features(
         "customer_id", "birthday_date", "country", *TEXT_COLUMNS
     )
     j = per_member.join(m, "customer_id").withColumn("_anchor", F.to_date(anchor))
-    length = days_between("first_ts", "held_out_ts")
+    length = days_between("first_ts", "held_out_ts") if cutoff is None else F.datediff(at, F.to_date("first_ts"))
     to_next = days_between("last_ts", "held_out_ts")
     out = j.select(
         "customer_id",
@@ -87,7 +100,7 @@ def churn_features(
         (F.year("_anchor") - F.year("birthday_date")).cast("int").alias("age"),
         *TEXT_COLUMNS,
         to_next.cast("int").alias("days_to_next_order"),
-        (to_next > days).cast("int").alias("churned"),
+        F.coalesce(to_next > days, F.lit(True)).cast("int").alias("churned"),
         "country",
     )
     if country is not None:

@@ -48,7 +48,7 @@ def fit_city_sales_model(spark: SparkSession, data_dir: str):
     )
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(CITY_FEATURES), outputCol="features"),
+            VectorAssembler(inputCols=list(CITY_FEATURES), outputCol="features", handleInvalid="keep"),
             LinearRegression(featuresCol="features", labelCol="sales", solver="normal", regParam=0.0),
         ]
     )
@@ -75,12 +75,19 @@ def _city_inputs(panel: DataFrame) -> DataFrame:
     )
 
 
+def _predict_sales(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``prediction``, which is null where a feature is missing."""
+    return model.transform(rows).withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
+
+
 def city_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's sales per city from the city sales model, with the change against the last month."""
+    """Next month's sales per city from the city sales model, with the change against the last month.
+
+    A city whose last month lacks an input has no prediction.
+    """
     model, panel = fit_city_sales_model(spark, data_dir)
     inputs = _city_inputs(panel).withColumn("month", F.col("forecast_month").cast("double"))
-    scored = model.transform(inputs.na.drop(subset=list(CITY_FEATURES)))
-    return scored.select(
+    return _predict_sales(model, inputs).select(
         "city",
         "forecast_year",
         "forecast_month",
@@ -98,7 +105,7 @@ DEFAULT_SCENARIOS = (("base", 0.0, 1.0), ("lower_churn", -0.05, 1.0), ("higher_c
 def sales_scenarios(spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENARIOS) -> DataFrame:
     """Every city's next-month sales re-predicted with churn rate and members overridden per scenario."""
     model, panel = fit_city_sales_model(spark, data_dir)
-    inputs = _city_inputs(panel).na.drop(subset=["churn_rate", "members", "mean_age"])
+    inputs = _city_inputs(panel)
     table = F.array(
         *[F.struct(F.lit(n).alias("scenario"), F.lit(float(d)).alias("delta"), F.lit(float(f)).alias("factor"))
           for n, d, f in scenarios]
@@ -112,8 +119,7 @@ def sales_scenarios(spark: SparkSession, data_dir: str, scenarios=DEFAULT_SCENAR
         "mean_age",
         "last_month_sales",
     )
-    scored = model.transform(x)
-    return scored.select(
+    return _predict_sales(model, x).select(
         "city",
         "scenario",
         "churn_rate",
@@ -394,10 +400,15 @@ def _segment_monthly_forecast(spark: SparkSession, data_dir: str, segments: Data
     rows = panel.withColumn("segment_s", F.col("segment").cast("string")).withColumn(
         "month_f", F.col("month").cast("double")
     ).withColumn("members_f", F.col("members").cast("double")).drop("members")
-    model = pipe.fit(rows)
+    model = pipe.fit(rows.filter("sales is not null"))
     _save(model, spark, "segment_sales_model")
     last = panel.select(F.max("period")).first()[0]
-    latest_members = rows.filter(F.col("period") == F.lit(last)).select("segment", "segment_s", "city", "members_f")
+    # Every pair is forecast; one without orders in the last month had no members buying.
+    pairs = rows.select("segment", "segment_s", "city").distinct()
+    latest_members = (
+        pairs.join(rows.filter(F.col("period") == F.lit(last)).select("segment", "city", "members_f"), ["segment", "city"], "left")
+        .na.fill(0.0, subset=["members_f"])
+    )
     horizon = latest_members.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn(
         "period", F.add_months(F.lit(last), F.col("h"))
     ).withColumn("month_f", F.month("period").cast("double"))

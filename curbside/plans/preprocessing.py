@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.columns import dummy_name
 from curbside.ml.preprocess import MinMax, OneHot, Winsorizer, YeoJohnson
 from curbside.operators.quantiles import wide_quantiles, long_form
 from curbside.plans import churn, models
@@ -62,13 +61,10 @@ def one_hot_member_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """k - 1 dummies per text attribute, vocabulary from train, in long form."""
     s, train = _train(spark, data_dir)
     model = OneHot(cols=churn.TEXT_COLUMNS).fit(train)
-    vocab = json.loads(model.getOrDefault(model.state))
     wide = model.transform(s)
     entries = [
-        F.struct(F.lit(c).alias("attribute"), F.lit(dummy_name(c, v)).alias("dummy_name"),
-                 F.col(f"`{dummy_name(c, v)}`").cast("int").alias("indicator"))
-        for c in churn.TEXT_COLUMNS
-        for v in vocab[c]
+        F.struct(F.lit(c).alias("attribute"), F.lit(name).alias("dummy_name"), F.col(name).cast("int").alias("indicator"))
+        for (c, _), name in model.names().items()
     ]
     return wide.select("customer_id", F.explode(F.array(*entries)).alias("x")).select("customer_id", "x.*")
 

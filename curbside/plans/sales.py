@@ -381,8 +381,11 @@ def last_order_snapshot(spark: SparkSession, data_dir: str, country: str = "Unit
 
 
 def last_order_snapshot_table(spark: SparkSession, data_dir: str, country: str = "United States") -> DataFrame:
-    """Write the latest-order snapshot as table ``last_order_snapshot`` (replacing the view)."""
-    return storage.save_table(last_order_snapshot(spark, data_dir, country), "last_order_snapshot")
+    """Write the latest-order snapshot as table ``last_order_snapshot``, which replaces the one before.
+
+    Other sessions read it with ``storage.latest_table``.
+    """
+    return storage.publish_table(last_order_snapshot(spark, data_dir, country), "last_order_snapshot")
 
 
 LAST_ORDER_SNAPSHOT_TABLE_SQL = with_clean(
@@ -394,8 +397,6 @@ WHERE o.customer_id IN (SELECT customer_id FROM customer_loyalty WHERE country =
 """
 )
 
-_CSV_TS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 EXTRACT_SCHEMA = StructType(
     [
         StructField("order_detail_id", LongType()),
@@ -423,11 +424,7 @@ def product_reporting_extract(spark: SparkSession, data_dir: str, country: str =
         "order_id", "order_ts", "truck_id", "location_id", "customer_id"
     )
     ln = tables.lines(spark, data_dir).join(o, "order_id").select(*[f.name for f in EXTRACT_SCHEMA.fields])
-    ln_path = storage.new_path(spark, "csv", "product_lines")
-    ln.write.option("header", True).option("timestampNTZFormat", _CSV_TS).csv(ln_path)
-    exported = (
-        spark.read.option("header", True).option("timestampNTZFormat", _CSV_TS).schema(EXTRACT_SCHEMA).csv(ln_path)
-    )
+    exported = storage.read_csv(spark, storage.write_csv(ln, "product_lines"), EXTRACT_SCHEMA)
     menu = tables.dimension(spark, data_dir, "menu")
     sold = menu.join(exported.select("menu_item_id").distinct(), "menu_item_id", "left_semi")
     storage.write_csv(sold, "product_menu_items")

@@ -73,16 +73,42 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """``save_table``, and from now on ``latest_table`` gives this write, in other sessions too."""
+    path = new_path(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    register_model(df.sparkSession, f"table-{name}", name, path)
+    stored = df.sparkSession.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+def latest_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The latest published write of a table, if there is one."""
+    path = latest_model(spark, f"table-{name}", name)
+    return spark.read.parquet(path) if path else None
+
+
+#: Quotes are doubled and white space is kept, as other programs' CSV readers expect.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, name: str) -> str:
     """Export ``df`` as a CSV folder with a header line; returns its path."""
     path = new_path(df.sparkSession, "csv", name)
-    df.write.option("header", True).csv(path)
+    df.write.options(**CSV_FORMAT).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, paths, schema) -> DataFrame:
-    """Read one or many CSV files with a header, using an explicit schema."""
-    return spark.read.option("header", True).schema(schema).csv(paths)
+    """Read CSV files with a header, using an explicit schema; quoted values may hold line breaks."""
+    return spark.read.options(**CSV_FORMAT).option("multiLine", True).schema(schema).csv(paths)
 
 
 def model_path(spark: SparkSession, name: str) -> str:

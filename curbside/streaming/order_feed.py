@@ -3,22 +3,24 @@
 The feed is a folder that receives order_header files as they land. A
 Structured Streaming query reads it and, per micro-batch:
 
-1. keeps one row per order_id in the batch (earliest ``loaded_ts``) and
-   anti-joins the clean order table on (order_month, order_id), so an order
-   already merged is left as first loaded. The clean table is partitioned by
-   order month; the join prunes it to the batch's months.
-2. appends the new orders, tagged with the batch id;
-3. derives the batch's additive deltas (orders, sales, new member-days,
-   per truck-month orders and sales) from the clean rows of that batch id and
-   appends them once.
-
-Every step is recomputed from committed data, so replaying a batch after a
-failure changes nothing, and the stream resumes from its checkpoint. The
-daily and monthly tables are sums of the deltas.
+1. keeps one row per order_id in the batch (earliest ``loaded_ts``) and looks
+   its orders up among those already merged, reading only the order months that
+   the batch holds. New orders are stored; a known order is stored again only if
+   this copy landed earlier, as a correction of its first landing time;
+2. derives the additive deltas of the new orders: orders, sales, new
+   member-days, and orders and sales per truck and month;
+3. records the batch's folder in the feed's commit list.
+
+Readers see committed folders only. A batch that failed half-way is written
+again to a new folder, and one that is replayed after its commit is skipped, so
+neither loses nor repeats anything. The order table takes the earliest landing
+time of each order, whatever order the batches came in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -47,72 +49,84 @@ FEED_SCHEMA = StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
-def _read_or_none(spark: SparkSession, path: str):
-    return spark.read.parquet(path) if _exists(spark, path) else None
+_COMMIT_SCHEMA = "batch_id long, folder string"
+_ORDERS_SCHEMA = (
+    "order_id long, customer_id long, truck_id long, location_id long, order_ts timestamp_ntz, order_currency string, "
+    "order_total decimal(18,4), first_loaded_ts timestamp_ntz, is_new boolean, order_month date"
+)
+_DAILY_SCHEMA = "order_date date, guest_orders long, member_orders long, sales decimal(28,4), new_members long"
+_TRUCK_MONTH_SCHEMA = "truck_id long, year int, month int, orders long, sales decimal(28,4)"
 
 
 class OrderFeed:
     """Folders of one order-feed pipeline below ``root``."""
 
     def __init__(self, root: str):
-        root = root.rstrip("/")
-        self.orders = f"{root}/clean_orders"
-        self.daily = f"{root}/daily_deltas"
-        self.truck_month = f"{root}/truck_month_deltas"
-        self.checkpoint = f"{root}/_checkpoint"
+        self.root = root.rstrip("/")
+        self.commits = f"{self.root}/commits"
+        self.checkpoint = f"{self.root}/_checkpoint"
+
+    def committed(self, spark: SparkSession) -> dict[int, str]:
+        """The folder name of each merged batch."""
+        if not path_exists(spark, self.commits):
+            return {}
+        return {row.batch_id: row.folder for row in spark.read.schema(_COMMIT_SCHEMA).json(self.commits).collect()}
+
+    def read(self, spark: SparkSession, part: str, schema: str, folders: list[str] | None = None) -> DataFrame:
+        """One part (orders, daily or truck_month) of all merged batches, or of those in ``folders``."""
+        folders = list(self.committed(spark).values()) if folders is None else folders
+        if not folders:
+            return spark.createDataFrame([], schema)
+        base = f"{self.root}/{part}"
+        return spark.read.schema(f"{schema}, batch string").option("basePath", base).parquet(*[f"{base}/{x}" for x in folders])
 
 
 def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch into the clean order table and append its deltas (idempotent)."""
-    rows = first_loaded_orders(batch).withColumn("order_month", F.trunc(F.to_date("order_ts"), "month"))
-    existing = _read_or_none(spark, feed.orders)
-    if existing is not None:
-        rows = rows.join(existing.select("order_month", "order_id"), ["order_month", "order_id"], "left_anti")
-    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("order_month").parquet(
-        feed.orders
+    """Upsert one micro-batch into the clean order table and store its deltas; a merged batch is skipped."""
+    if batch_id in feed.committed(spark):
+        return
+    folder = f"batch={batch_id}-{uuid.uuid4().hex}"
+    month = F.coalesce(F.trunc(F.to_date("order_ts"), "month"), F.lit("1900-01-01").cast("date"))
+    rows = first_loaded_orders(batch).withColumn("order_month", month)
+    months = [row.order_month for row in rows.select("order_month").distinct().collect()]
+    known = feed.read(spark, "orders", _ORDERS_SCHEMA).filter(F.col("order_month").isin(months))
+    landed = known.groupBy("order_month", "order_id").agg(F.min("first_loaded_ts").alias("known_ts"), F.lit(True).alias("known"))
+    merged = (
+        rows.join(landed, ["order_month", "order_id"], "left")
+        .withColumn("is_new", F.col("known").isNull())
+        .filter(F.col("is_new") | (F.col("first_loaded_ts") < F.col("known_ts")))
+    )
+    columns = [field.name for field in spark.createDataFrame([], _ORDERS_SCHEMA).schema]
+    merged.select(*columns).write.partitionBy("order_month").parquet(f"{feed.root}/orders/{folder}")
+    _write_deltas(feed, feed.read(spark, "orders", _ORDERS_SCHEMA, [folder]).filter("is_new"), known, folder)
+    commit = spark.createDataFrame([(batch_id, folder)], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").json(feed.commits)
+
+
+def _write_deltas(feed: OrderFeed, new: DataFrame, known: DataFrame, folder: str) -> None:
+    """Store what a batch's new orders add to the daily and the truck-month table."""
+
+    def member_days(orders: DataFrame) -> DataFrame:
+        return orders.filter("customer_id is not null").select(F.to_date("order_ts").alias("order_date"), "customer_id")
+
+    new_members = (
+        member_days(new)
+        .distinct()
+        .join(member_days(known), ["order_date", "customer_id"], "left_anti")
+        .groupBy("order_date")
+        .agg(F.count(F.lit(1)).alias("new_members"))
+    )
+    daily = new.groupBy(F.to_date("order_ts").alias("order_date")).agg(
+        F.count_if(F.col("customer_id").isNull()).alias("guest_orders"),
+        F.count("customer_id").alias("member_orders"),
+        F.sum("order_total").cast("decimal(28,4)").alias("sales"),
+    )
+    daily = daily.join(new_members, "order_date", "left").na.fill(0, subset=["new_members"])
+    daily.write.parquet(f"{feed.root}/daily/{folder}")
+    truck_month = new.groupBy("truck_id", F.year("order_ts").alias("year"), F.month("order_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").cast("decimal(28,4)").alias("sales")
     )
-    _append_deltas(spark, feed, batch_id)
-
-
-def _append_deltas(spark: SparkSession, feed: OrderFeed, batch_id: int) -> None:
-    clean = spark.read.parquet(feed.orders).withColumn("order_date", F.to_date("order_ts"))
-    mine = clean.filter(F.col("batch_id") == batch_id)
-    if not _exists(spark, f"{feed.daily}/batch_id={batch_id}"):
-        earlier_pairs = (
-            clean.filter((F.col("batch_id") < batch_id) & F.col("customer_id").isNotNull())
-            .join(mine.select("order_month").distinct(), "order_month", "left_semi")
-            .select("order_date", "customer_id")
-        )
-        new_pairs = (
-            mine.filter(F.col("customer_id").isNotNull())
-            .select("order_date", "customer_id")
-            .distinct()
-            .join(earlier_pairs, ["order_date", "customer_id"], "left_anti")
-            .groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("new_members"))
-        )
-        daily = mine.groupBy("order_date").agg(
-            F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("guest_orders"),
-            F.count("customer_id").alias("member_orders"),
-            F.sum("order_total").cast("decimal(28,4)").alias("sales"),
-        )
-        out = daily.join(new_pairs, "order_date", "left").withColumn(
-            "new_members", F.coalesce("new_members", F.lit(0)).cast("bigint")
-        )
-        out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(
-            feed.daily
-        )
-    if not _exists(spark, f"{feed.truck_month}/batch_id={batch_id}"):
-        tm = mine.groupBy("truck_id", F.year("order_ts").alias("year"), F.month("order_ts").alias("month")).agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("order_total").cast("decimal(28,4)").alias("sales")
-        )
-        tm.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(
-            feed.truck_month
-        )
+    truck_month.write.parquet(f"{feed.root}/truck_month/{folder}")
 
 
 def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, files_per_batch: int = 1) -> None:
@@ -131,21 +145,16 @@ def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, files
 
 def clean_orders(spark: SparkSession, feed: OrderFeed) -> DataFrame:
     """The merged order table: one row per order_id with its first landing time."""
-    return spark.read.parquet(feed.orders).select(
-        "order_id",
-        "customer_id",
-        "truck_id",
-        "location_id",
-        "order_ts",
-        "order_currency",
-        "order_total",
-        "first_loaded_ts",
+    rows = feed.read(spark, "orders", _ORDERS_SCHEMA)
+    columns = ("customer_id", "truck_id", "location_id", "order_ts", "order_currency", "order_total")
+    return rows.groupBy("order_id").agg(
+        *[F.min_by(c, "first_loaded_ts").alias(c) for c in columns], F.min("first_loaded_ts").alias("first_loaded_ts")
     )
 
 
 def daily_activity(spark: SparkSession, feed: OrderFeed) -> DataFrame:
     """Daily guest orders, member orders, members and sales: the sums of the per-batch deltas."""
-    d = spark.read.parquet(feed.daily)
+    d = feed.read(spark, "daily", _DAILY_SCHEMA)
     return d.groupBy("order_date").agg(
         F.sum("guest_orders").cast("bigint").alias("guest_orders"),
         F.sum("member_orders").cast("bigint").alias("member_orders"),
@@ -156,7 +165,7 @@ def daily_activity(spark: SparkSession, feed: OrderFeed) -> DataFrame:
 
 def truck_month_sales(spark: SparkSession, feed: OrderFeed, trucks: DataFrame) -> DataFrame:
     """Monthly orders and sales per truck from the deltas, with the truck's city (null if unknown)."""
-    d = spark.read.parquet(feed.truck_month)
+    d = feed.read(spark, "truck_month", _TRUCK_MONTH_SCHEMA)
     agg = d.groupBy("truck_id", "year", "month").agg(
         F.sum("orders").cast("bigint").alias("orders"), F.sum("sales").cast("decimal(28,4)").alias("sales")
     )

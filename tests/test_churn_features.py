@@ -93,3 +93,15 @@ def test_churn_threshold_boundary(spark, tmp_path):
     folder = _write_case(spark, tmp_path, rows, members)
     got = {r.customer_id: r.churned for r in churn.churn_features(spark, folder).collect()}
     assert got == {1: 0, 2: 1}
+
+
+def test_features_before_a_cutoff_ignore_later_orders(spark, sf001, tmp_path):
+    cutoff = dt.datetime(2022, 3, 1)
+    header = spark.read.parquet(f"{sf001}/order_header.parquet")
+    header.filter(header.order_ts < cutoff).write.parquet(f"{tmp_path}/order_header.parquet")
+    spark.read.parquet(f"{sf001}/customer_loyalty.parquet").write.parquet(f"{tmp_path}/customer_loyalty.parquet")
+    whole = churn.churn_features(spark, sf001, cutoff=cutoff)
+    features = whole.drop("days_to_next_order", "churned")
+    early = churn.churn_features(spark, str(tmp_path), cutoff=cutoff).select(features.columns)
+    assert sorted(map(str, features.collect())) == sorted(map(str, early.collect()))
+    assert whole.filter("churned = 0").count() > 0

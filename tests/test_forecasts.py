@@ -24,8 +24,8 @@ def test_scenarios_laws(spark, sf001):
     sc = forecasts.sales_scenarios(spark, sf001).collect()
     by = {(r.city, r.scenario): r.predicted_sales for r in sc}
     for city, v in base.items():
-        if (city, "base") in by:
-            assert by[(city, "base")] == pytest.approx(v)
+        assert (city, "base") in by
+        assert by[(city, "base")] == pytest.approx(v)
     diffs = {round(by[(c, "lower_churn")] - by[(c, "base")], 6) for c, _ in by if (c, "lower_churn") in by}
     assert len(diffs) == 1
 
@@ -86,3 +86,27 @@ def test_year_end_projection(spark, sf001):
     r = forecasts.year_end_projection(spark, sf001).first()
     assert r.projected_sales == pytest.approx(r.ytd_sales + r.next_month_forecast * r.months_left)
     assert 0 <= r.months_left <= 11
+
+
+def test_cities_without_an_input_keep_their_row(spark, sf001, monkeypatch):
+    whole = forecasts.churn_reports.city_month_panel
+    before = {r.city for r in forecasts.city_sales_forecast(spark, sf001).collect()}
+    city = min(before)
+
+    def missing(*args):
+        return whole(*args).withColumn("mean_age", F.when(F.col("city") != city, F.col("mean_age")))
+
+    monkeypatch.setattr(forecasts.churn_reports, "city_month_panel", missing)
+    after = {r.city: r.predicted_sales for r in forecasts.city_sales_forecast(spark, sf001).collect()}
+    assert after.keys() == before
+    assert [name for name, sales in after.items() if sales is None] == [city]
+    assert {r.city for r in forecasts.sales_scenarios(spark, sf001).collect()} == before
+
+
+def test_every_segment_and_city_is_forecast(spark, sf001):
+    members = spark.read.parquet(f"{sf001}/customer_loyalty.parquet")
+    segments = members.select("customer_id", (F.col("customer_id") % 4).cast("int").alias("segment"))
+    out = forecasts.segment_sales_forecast(spark, sf001, segments)
+    pairs = forecasts.sales.segment_month_sales(segments, spark, sf001).filter("city is not null").select("segment", "city").distinct()
+    assert out.select("segment", "city", "horizon_months").distinct().count() == out.count() == 3 * pairs.count()
+    assert out.filter("forecast is null").isEmpty()

@@ -100,3 +100,19 @@ def test_scaling_jobs_shapes(spark, sf001):
     assert z[0] == pytest.approx(0, abs=1e-9) and z[1] == pytest.approx(1, abs=1e-9)
     oh = preprocessing.one_hot_member_attributes(spark, sf001)
     assert oh.filter(~F.col("indicator").isin(0, 1)).count() == 0
+
+
+def test_one_hot_keeps_values_with_clashing_names_apart(spark):
+    rows = spark.createDataFrame([("male",), ("Male",), ("New York",), ("New_York",), ("z",)], "v string")
+    model = OneHot(cols=["v"]).fit(rows)
+    names = model.names()
+    assert len({name.lower() for name in names.values()}) == 4
+    for row in model.transform(rows).collect():
+        assert {value for (_, value), name in names.items() if row[name]} == {row.v} - {"z"}
+
+
+def test_yeo_johnson_looks_beyond_its_first_range(spark):
+    rows = spark.createDataFrame([(float(20 - 1.0 / (k + 1)),) for k in range(200)] + [(0.0,)], "x double").withColumn("same", F.lit(1.0))
+    wide = fit_yeo_johnson(rows, ["x", "same"])
+    assert wide == pytest.approx(fit_yeo_johnson(rows, ["x", "same"], lo=-60.0, hi=60.0, points=241), abs=0.01)
+    assert wide["same"] == 1.0

@@ -68,3 +68,21 @@ def test_running_features_match_brute_force(orders):
             assert r.running_min_gap == gap[mask].min()
             mean = gap[mask].mean()
             assert r.running_mean_gap == float(np.floor(mean + 0.5))
+
+
+@pytest.mark.parametrize("operator", [with_order_gaps, with_running_features])
+def test_a_busy_member_is_dealt_out_by_day(spark, orders, operator):
+    """Also after a join that has put all of a member's rows together."""
+    df, _ = orders
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        members = df.select("customer_id").distinct()
+        plan = operator(df.join(members, "customer_id", "left_semi"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.split("\n")
+    for at, line in enumerate(lines):
+        if "Window" in line and "_d#" in line.partition("], [")[2].partition("]")[0]:
+            below = next(x for x in lines[at + 1 :] if "Exchange" in x or "Join" in x)
+            assert "Exchange hashpartitioning(customer_id" in below and "_d#" in below
