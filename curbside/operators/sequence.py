@@ -149,3 +149,15 @@ def last_by_order(df: DataFrame, key: str, cols: Sequence[str], ts: str = "order
     return df.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col(ts), F.col(tie))).alias("_r")
     ).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def last_times(df: DataFrame, n: int, key: str = "customer_id", ts: str = "order_ts", tie: str = "order_id") -> DataFrame:
+    """Per key an array ``last_times`` with the ``ts`` of its last ``n`` rows by ``(ts, tie)``, latest first.
+
+    Rows are dealt out by key and day first, and each of those tasks passes on
+    at most ``n`` rows of a key.
+    """
+    latest = Window.partitionBy(key).orderBy(F.desc(ts), F.desc(tie))
+    dealt = df.select(key, ts, tie).repartition(key, F.to_date(ts))
+    top = dealt.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") <= n)
+    return top.groupBy(key).agg(F.sort_array(F.collect_list(ts), asc=False).alias("last_times"))

@@ -13,13 +13,13 @@ reproduces; both leak the label and are kept for comparability.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.columns import days_between, safe_div
-from curbside.operators.sequence import with_order_gaps
+from curbside.operators.sequence import last_times, with_order_gaps
 from curbside.plans.sql_common import with_clean
 from curbside.sources import storage, tables
 
@@ -164,3 +164,89 @@ per_member AS (
 )
 """,
 )
+
+
+#: Midnight at the start of this day is the default time as of which features are known.
+CUTOFF = datetime(2022, 10, 1)
+
+
+def churn_features_at_cutoff(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, country: str = "United States", days: int = 14
+) -> DataFrame:
+    """Build and write the member feature table as it was known at ``cutoff``.
+
+    History is every order before ``cutoff``; members with fewer than two such
+    orders have no row. Later orders affect only ``churned``: 0 if the member
+    orders within the ``days`` days from ``cutoff`` on, else 1.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    local = tables.members(spark, data_dir).filter(F.col("country") == country)
+    mo = tables.orders(spark, data_dir).join(local.select("customer_id"), "customer_id", "left_semi")
+    hist = mo.filter(F.col("order_ts") < at)
+    soon = (F.col("order_ts") >= at) & (F.col("order_ts") < F.lit(cutoff + timedelta(days=days)).cast("timestamp_ntz"))
+    back = mo.filter(soon).select("customer_id").distinct().withColumn("churned", F.lit(0))
+    per_member = (
+        with_order_gaps(hist)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("order_total").cast("decimal(28,4)").alias("monetary"),
+            F.min("order_ts").alias("first_ts"),
+            F.count_distinct("location_id").alias("num_of_locations_visited"),
+            F.count_distinct("truck_id").alias("num_of_trucks_visited"),
+            F.round(F.avg("days_since_prior"), 0).alias("avg_days_between_purchase"),
+            F.max("days_since_prior").alias("max_days_without_purchase"),
+            F.min("days_since_prior").alias("min_days_without_purchase"),
+        )
+        .filter(F.col("frequency") >= 2)
+    )
+    length = F.datediff(at, F.to_date("first_ts"))
+    last = [F.get("last_times", F.lit(i)) for i in range(3)]
+    rows = per_member.join(last_times(hist, 3), "customer_id").join(local, "customer_id").join(back, "customer_id", "left")
+    features = rows.select(
+        "customer_id",
+        F.datediff(at, F.to_date(last[0])).alias("recency"),
+        "frequency",
+        "monetary",
+        "avg_days_between_purchase",
+        "max_days_without_purchase",
+        "min_days_without_purchase",
+        "num_of_locations_visited",
+        length.alias("length_of_relationship"),
+        safe_div("frequency", length).alias("relative_purchase_frequency"),
+        safe_div("monetary", length).alias("relative_purchase_monetary"),
+        (F.lit(cutoff.year) - F.year("birthday_date")).alias("age"),
+        *TEXT_COLUMNS,
+        "num_of_trucks_visited",
+        last[0].alias("last_order_ts"),
+        last[1].alias("second_last_order_ts"),
+        last[2].alias("third_last_order_ts"),
+        F.coalesce("churned", F.lit(1)).alias("churned"),
+    )
+    return storage.save_table(features, "churn_features_at_cutoff")
+
+
+CHURN_FEATURES_AT_CUTOFF_SQL = with_clean(
+    """
+SELECT customer_id, CAST(date_diff('day', CAST(times[1] AS DATE), DATE '2022-10-01') AS INT) AS recency,
+  frequency, monetary, avg_days_between_purchase, max_days_without_purchase, min_days_without_purchase,
+  num_of_locations_visited, length_of_relationship,
+  frequency / nullif(length_of_relationship, 0) AS relative_purchase_frequency,
+  CAST(monetary AS DOUBLE) / nullif(length_of_relationship, 0) AS relative_purchase_monetary,
+  CAST(2022 - year(birthday_date) AS INT) AS age, gender, marital_status, city, children_count, num_of_trucks_visited,
+  times[1] AS last_order_ts, times[2] AS second_last_order_ts, times[3] AS third_last_order_ts,
+  CAST(customer_id NOT IN (SELECT customer_id FROM member_orders
+    WHERE order_ts >= TIMESTAMP '2022-10-01' AND order_ts < TIMESTAMP '2022-10-15') AS INT) AS churned
+FROM (
+  SELECT customer_id, count(*) AS frequency, CAST(sum(order_total) AS DECIMAL(28,4)) AS monetary,
+    CAST(round(avg(gap)) AS DOUBLE) AS avg_days_between_purchase, CAST(max(gap) AS INT) AS max_days_without_purchase,
+    CAST(min(gap) AS INT) AS min_days_without_purchase, count(DISTINCT location_id) AS num_of_locations_visited,
+    CAST(date_diff('day', CAST(min(order_ts) AS DATE), DATE '2022-10-01') AS INT) AS length_of_relationship,
+    count(DISTINCT truck_id) AS num_of_trucks_visited, list(order_ts ORDER BY order_ts DESC) AS times
+  FROM (SELECT *, date_diff('day', CAST(lag(order_ts) OVER (PARTITION BY customer_id ORDER BY order_ts, order_id) AS DATE),
+          CAST(order_ts AS DATE)) AS gap
+        FROM member_orders WHERE order_ts < TIMESTAMP '2022-10-01')
+  GROUP BY customer_id HAVING count(*) >= 2)
+JOIN customer_loyalty USING (customer_id) WHERE country = 'United States'
+"""
+)

@@ -475,3 +475,53 @@ FROM member_gaps WHERE days_to_next IS NOT NULL
 """,
     MEMBER_ORDER_GAPS_SQL,
 )
+
+
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by month of first order: how many order, and what they spend, in each month after it.
+
+    Every cohort has a row for each month up to the latest one with member orders, also where nobody ordered.
+    """
+    mo = tables.member_orders(spark, data_dir, tables.orders(spark, data_dir, ["customer_id", "order_ts", "order_total"]))
+    # One row per member and month, so the window below stays small for the busiest member.
+    monthly = mo.groupBy("customer_id", F.trunc("order_ts", "month").alias("month")).agg(F.sum("order_total").alias("sales"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cells = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", months_between_calendar("cohort_month", "month").alias("month_number"))
+        .agg(F.count(F.lit(1)).alias("active_members"), F.sum("sales").alias("sales"), F.max("month").alias("month"))
+    )
+    latest = cells.select(F.max("month")).scalar()
+    cohorts = cells.filter("month_number = 0").select("cohort_month", F.col("active_members").alias("cohort_members"))
+    cohorts = cohorts.withColumn("latest", latest)
+    every = F.sequence(F.lit(0), months_between_calendar("cohort_month", "latest"))
+    grid = cohorts.select("cohort_month", "cohort_members", F.explode(every).alias("month_number"))
+    active = F.coalesce("active_members", F.lit(0))
+    return grid.join(cells.drop("month"), ["cohort_month", "month_number"], "left").select(
+        "cohort_month",
+        "month_number",
+        "cohort_members",
+        active.alias("active_members"),
+        (active / F.col("cohort_members") * 100).alias("retention_pct"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(38,4)").alias("sales"),
+    )
+
+
+MEMBER_RETENTION_COHORTS_SQL = with_clean(
+    """
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, month) AS INT) AS month_number, cohort_members,
+  count(DISTINCT o.customer_id) AS active_members,
+  count(DISTINCT o.customer_id) * 100.0 / cohort_members AS retention_pct,
+  CAST(coalesce(sum(o.order_total), 0) AS DECIMAL(38,4)) AS sales
+FROM (SELECT cohort_month, count(*) AS cohort_members FROM firsts GROUP BY 1) c
+JOIN (SELECT CAST(unnest(generate_series(min(cohort_month), (SELECT max(order_ts) FROM member_orders), INTERVAL 1 MONTH))
+        AS DATE) AS month FROM firsts) m ON month >= c.cohort_month
+LEFT JOIN (SELECT * FROM member_orders JOIN firsts USING (customer_id)) o
+  ON o.cohort_month = c.cohort_month AND CAST(date_trunc('month', o.order_ts) AS DATE) = month
+GROUP BY c.cohort_month, month, cohort_members
+""",
+    """
+firsts AS (SELECT customer_id, CAST(date_trunc('month', min(order_ts)) AS DATE) AS cohort_month
+           FROM member_orders GROUP BY customer_id)
+""",
+)

@@ -221,3 +221,57 @@ y AS (SELECT l.menu_item_id, CAST(year(o.order_ts) AS INT) AS year, CAST(sum(l.q
       FROM lines l JOIN orders o USING (order_id) JOIN menu m USING (menu_item_id) GROUP BY 1, 2)
 """,
 )
+
+
+def item_yearly_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = "United States",
+    years: tuple[int, ...] = (2019, 2020, 2021, 2022),
+    months_seen: int = 10,
+) -> DataFrame:
+    """Each item's quantity and takings of every year in one row, with the increase from year to year.
+
+    The last year is partial: its values are scaled from ``months_seen`` to twelve months.
+    """
+    ln = _country_lines(spark, data_dir, country).withColumn("year", F.year("order_ts")).filter(F.col("year").isin(*years))
+    totals = [
+        (F.sum(F.when(F.col("year") == year, F.col(source))).cast("double") / (months_seen if year == years[-1] else 12) * 12).alias(
+            f"{year}_{name}"
+        )
+        for year in years
+        for name, source in (("quantity", "quantity"), ("price", "price"))
+    ]
+    increases = [
+        pct_change(f"{year}_{name}", f"{before}_{name}").alias(f"{name}_increase_{year}_pct")
+        for before, year in zip(years, years[1:])
+        for name in ("quantity", "price")
+    ]
+    return ln.groupBy("menu_item_id").agg(*totals).select("*", *increases)
+
+
+ITEM_YEARLY_COMPARISON_SQL = with_clean(
+    """
+SELECT *,
+  ("2020_quantity" - "2019_quantity") / nullif("2019_quantity", 0) * 100 AS quantity_increase_2020_pct,
+  ("2020_price" - "2019_price") / nullif("2019_price", 0) * 100 AS price_increase_2020_pct,
+  ("2021_quantity" - "2020_quantity") / nullif("2020_quantity", 0) * 100 AS quantity_increase_2021_pct,
+  ("2021_price" - "2020_price") / nullif("2020_price", 0) * 100 AS price_increase_2021_pct,
+  ("2022_quantity" - "2021_quantity") / nullif("2021_quantity", 0) * 100 AS quantity_increase_2022_pct,
+  ("2022_price" - "2021_price") / nullif("2021_price", 0) * 100 AS price_increase_2022_pct
+FROM (
+  SELECT menu_item_id,
+    CAST(sum(quantity) FILTER (year(order_ts) = 2019) AS DOUBLE) AS "2019_quantity",
+    CAST(sum(price) FILTER (year(order_ts) = 2019) AS DOUBLE) AS "2019_price",
+    CAST(sum(quantity) FILTER (year(order_ts) = 2020) AS DOUBLE) AS "2020_quantity",
+    CAST(sum(price) FILTER (year(order_ts) = 2020) AS DOUBLE) AS "2020_price",
+    CAST(sum(quantity) FILTER (year(order_ts) = 2021) AS DOUBLE) AS "2021_quantity",
+    CAST(sum(price) FILTER (year(order_ts) = 2021) AS DOUBLE) AS "2021_price",
+    CAST(sum(quantity) FILTER (year(order_ts) = 2022) AS DOUBLE) / 10 * 12 AS "2022_quantity",
+    CAST(sum(price) FILTER (year(order_ts) = 2022) AS DOUBLE) / 10 * 12 AS "2022_price"
+  FROM lines JOIN orders USING (order_id)
+  WHERE location_id IN (SELECT location_id FROM locations WHERE country = 'United States')
+    AND year(order_ts) BETWEEN 2019 AND 2022
+  GROUP BY menu_item_id)
+"""
+)

@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 from sparkcheck import assert_same_rows, duck_rows
 
-from curbside.plans import churn_reports, members, products, profiling, sales
+from curbside.plans import churn, churn_reports, feed_audit, members, products, profiling, sales
+from curbside.sources import storage, tables
 
 CASES = [
+    (churn.churn_features_at_cutoff, churn.CHURN_FEATURES_AT_CUTOFF_SQL),
+    (feed_audit.order_feed_audit, feed_audit.ORDER_FEED_AUDIT_SQL),
+    (members.member_retention_cohorts, members.MEMBER_RETENTION_COHORTS_SQL),
+    (products.item_yearly_comparison, products.ITEM_YEARLY_COMPARISON_SQL),
     (members.member_orders_table, members.MEMBER_ORDERS_TABLE_SQL),
     (members.member_last_touch, members.MEMBER_LAST_TOUCH_SQL),
     (members.member_spend_stats, members.MEMBER_SPEND_STATS_SQL),
@@ -75,3 +80,12 @@ def test_location_summary_with_lower_threshold(spark, folder, sf001, odd_dir):
 def test_kpi_report_by_month(spark, sf001):
     out = churn_reports.sales_kpi_report(spark, sf001, grain="month")
     assert_same_rows(out, duck_rows(sf001, churn_reports.SALES_KPI_REPORT_MONTH_SQL))
+
+
+def test_audit_deals_every_landed_order_to_one_table(spark, sf001):
+    problems = feed_audit.order_feed_audit(spark, sf001)
+    accepted, held = (storage.latest_table(spark, name).select("order_id") for name in ("accepted_orders", "quarantined_orders"))
+    landed = tables.read_table(spark, sf001, "order_header").select("order_id").distinct()
+    assert accepted.count() and held.count()
+    assert sorted(accepted.union(held).collect()) == sorted(landed.collect())
+    assert accepted.join(problems, "order_id").isEmpty()
