@@ -1,18 +1,22 @@
-"""Removal of multi-line passages that repeat across a corpus.
+"""Removal of passages that repeat across a corpus, wherever in a line they start or end.
 
-Every line is hashed, and a rolling hash runs over each line and the next one.
-Where the same rolling hash occurs in many places, those places share text; a
-passage starts and ends where its rolling hashes stop repeating. Its borders
-thus depend on content alone and don't shift when lines are added before it,
-and passages of only two lines are found in full. A single line of at least
-``PASSAGE_WORDS`` words has a hash of its own, as a passage in itself.
+Words are compared, whatever white space stands between them. Of any
+``PASSAGE_WORDS`` words in a row, the start with the smallest word hash is
+picked, and the ``SEED_WORDS`` words from there are a seed. Picks depend on
+content alone, so two places that share a passage share a seed in it.
 
-Only windows whose hash repeats are compared byte by byte. The first occurrence
-of a window, by ``doc_id`` and line, stays; lines that lie only in windows seen
-before are removed if the passage they form has at least ``PASSAGE_WORDS``
-words. Each removed line therefore still stands in an earlier place.
+Where a seed occurs again, the words around it are compared with those around
+its first occurrence by ``doc_id`` and position. If at least ``PASSAGE_WORDS``
+words in a row are equal, they are cut from the later place; each word cut
+therefore still stands in an earlier place. A word that has a line's end
+between itself and the rest of the passage stays, since single words often
+match by chance.
 
-Null texts stay null, and a text of which every line is removed becomes empty.
+The first occurrence of a seed may share fewer words, as where an edited copy
+comes first. Such places are compared with each other by all their runs of
+``PASSAGE_WORDS`` words.
+
+Null texts stay null, and a text of which every word is cut becomes empty.
 Rows equal in ``doc_id`` and text are one document and both stay as they are.
 An empty table gives an empty result.
 """
@@ -27,88 +31,150 @@ from curbside.sources import storage
 #: Words that make a repeated passage worth removing.
 PASSAGE_WORDS = 50
 
+#: Words of a seed.
+SEED_WORDS = 12
 
-def _words(text: Column) -> Column:
-    return F.size(F.split(text, r"\s+"))
+#: Starts among which one is picked: those of all seeds within one shortest passage.
+STARTS = PASSAGE_WORDS - SEED_WORDS + 1
 
+_SPACE = " \t\n\x0b\x0c\r"
 
-def _windows(lines: Column) -> Column:
-    """All windows of a text: (first line, number of lines, rolling hash); lines count from 0."""
-    hashes, pairs_of = F.transform(lines, lambda line: F.xxhash64(line)), F.size(lines) - 1
-    rolling = F.zip_with(F.slice(hashes, 1, pairs_of), F.slice(hashes, 2, pairs_of), lambda one, two: F.xxhash64(one, two))
-    pairs = F.transform(rolling, lambda key, i: F.struct(i.alias("line"), F.lit(2).alias("span"), key.alias("key")))
 
-    def alone(line: Column, i: Column) -> Column:
-        long = (F.length(line) >= 2 * PASSAGE_WORDS - 1) & (_words(line) >= PASSAGE_WORDS)
-        return F.when(long, F.struct(i.alias("line"), F.lit(1).alias("span"), F.xxhash64(line).alias("key")))
+def _words(text: Column) -> Column:
+    return F.split(text, r"\s+")
+
+
+def repeated_seeds(docs: DataFrame) -> DataFrame:
+    """Per document: its seeds that occur elsewhere too, and whether each is the first of its kind."""
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document")
+    words = docs.select(document, _words(F.col("text")).alias("words")).filter(F.size("words") >= PASSAGE_WORDS)
+    # The hash stands in the upper half and the position in the lower, so the smallest value tells its place.
+    ranks = F.transform("words", lambda word, i: F.shiftleft(F.xxhash64(word), 32).bitwiseOR(i.cast("long")))
+    ranked = words.select("document", "words", ranks.alias("ranks"))
+    # The smallest of STARTS ranks is the smallest of three that each stand for a third of them.
+    third = STARTS // 3
+    thirds = F.transform(F.sequence(F.lit(1), F.size("ranks") - third + 1), lambda start: F.array_min(F.slice("ranks", start, third)))
+    ranked = ranked.select("document", "words", thirds.alias("thirds"))
+    last = F.size("words") - PASSAGE_WORDS
+    smallest = F.transform(
+        F.sequence(F.lit(0), last),
+        lambda start: F.least(*[F.get("thirds", start + k * third) for k in range(3)]),
+    )
+    picked = F.transform(F.array_distinct(smallest), lambda rank: rank.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
+    seeds = F.transform(picked, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, SEED_WORDS)).alias("key")))
+    seeds = storage.materialize(ranked.select("document", F.inline(seeds)), "seeds")
+    place = F.struct("document", "at")
+    kinds = seeds.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    shared = seeds.join(kinds.filter("n > 1").drop("n"), "key")
+    seed = F.struct("at", "key", place.eqNullSafe(F.col("first")).alias("first"))
+    return shared.groupBy("document").agg(F.collect_list(seed).alias("seeds"))
+
+
+def _equal_words(one: Column, two: Column) -> Column:
+    """How many words two arrays have in common from their start on."""
+    differs = F.array_position(F.zip_with(one, two, lambda a, b: a.eqNullSafe(b)), False)
+    return F.when(differs == 0, F.size(one)).otherwise(differs - 1).cast("int")
+
+
+def repeated_passages(marked: DataFrame) -> DataFrame:
+    """Per document: the ``passages`` (first and last word, from 0) that stand in an earlier place."""
+    around = PASSAGE_WORDS - SEED_WORDS
+    words = marked.filter("_seeds is not null").select("_document", "_seeds", _words(F.col("text")).alias("words"))
+
+    def context(seed: Column) -> Column:
+        before = F.slice("words", F.greatest(seed["at"] - around, F.lit(0)) + 1, F.least(seed["at"], F.lit(around)))
+        after = F.slice("words", seed["at"] + 1, PASSAGE_WORDS)
+        return F.struct(seed["key"].alias("key"), seed["first"].alias("first"), seed["at"].alias("at"), before.alias("before"), after.alias("after"))
+
+    places = words.filter(F.size("words") > 0).select("_document", F.inline(F.transform("_seeds", context)))
+    firsts = places.filter("first").select("key", *[F.col(name).alias(f"first_{name}") for name in ("_document", "at", "before", "after")])
+    pairs = places.filter("not first").join(firsts, "key")
+    pairs = pairs.withColumns(
+        {"left": _equal_words(F.reverse("before"), F.reverse("first_before")), "right": _equal_words(F.col("after"), F.col("first_after"))}
+    )
+    # Within one document, a passage must not overlap the place that it repeats.
+    apart = F.when(F.col("_document").eqNullSafe(F.col("first__document")), F.col("at") - F.col("first_at") - F.col("left"))
+    pairs = pairs.withColumn("right", F.least("right", apart)).withColumn("found", F.col("left") + F.col("right") >= PASSAGE_WORDS)
+    nearby = F.when(~F.col("found"), F.concat("before", "after")).alias("words")
+    pairs = pairs.select("_document", "at", "left", "right", "found", F.size("before").alias("n_before"), nearby)
+    pairs = storage.materialize(pairs, "compared-places")
+    found = pairs.filter("found").select("_document", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right") - 1).alias("end"))
+    rest = pairs.filter("not found").select("_document", (F.col("at") - F.col("n_before")).alias("from"), "words")
+    passage = F.struct("start", "end")
+    return found.unionByName(repeated_runs(rest)).groupBy("_document").agg(F.collect_set(passage).alias("passages"))
+
+
+def repeated_runs(places: DataFrame) -> DataFrame:
+    """Runs of ``PASSAGE_WORDS`` words that stand in an earlier one of ``places``: ``start`` and ``end`` in their document.
+
+    ``from`` is the position of the first of a place's ``words``.
+    """
 
-    singles = F.array_compact(F.transform(lines, alone))
-    return F.when(F.size(lines) > 1, F.concat(pairs, singles)).otherwise(singles)
+    def run(k: Column) -> Column:
+        words = F.slice("words", k + 1, PASSAGE_WORDS)
+        return F.struct((F.col("from") + k).alias("start"), F.xxhash64(words).alias("key"), F.hash(words).alias("key_2"))
 
+    starts = F.sequence(F.lit(0), F.size("words") - PASSAGE_WORDS)
+    runs = places.filter(F.size("words") >= PASSAGE_WORDS).select("_document", F.inline(F.transform(starts, run)))
+    runs = storage.materialize(runs.distinct(), "word-runs")
+    place = F.struct("_document", "start")
+    kinds = runs.groupBy("key", "key_2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(~F.col("first").eqNullSafe(F.col("last")))
+    same = F.col("_document").eqNullSafe(F.col("first._document"))
+    later = runs.join(kinds, ["key", "key_2"]).filter(~same | (F.col("start") - F.col("first.start") >= PASSAGE_WORDS))
+    return later.select("_document", "start", (F.col("start") + PASSAGE_WORDS - 1).alias("end"))
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document: its windows that occur elsewhere too, and whether each is the first of its kind."""
-    lines = F.split("text", "\n")
-    windows = docs.filter(F.col("text").isNotNull()).select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), F.inline(_windows(lines))
-    )
-    windows = storage.materialize(windows, "line-windows")
-    place = F.struct("document", "line")
-    kinds = windows.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    shared = windows.join(kinds.filter("n > 1").drop("n"), "key")
-    window = F.struct("line", "span", "key", place.eqNullSafe(F.col("first")).alias("first"))
-    return shared.groupBy("document").agg(F.collect_list(window).alias("windows"))
 
+def _breaks(unit: Column) -> Column:
+    return F.coalesce(F.contains(unit, F.lit("\n")), F.lit(False))
 
-def clashing_keys(marked: DataFrame) -> DataFrame:
-    """Compare windows byte by byte: the keys, as one row's array, under which different texts were found.
 
-    Among n windows about n**2 / 2**65 keys clash by chance, so the array stays small at any size of the corpus.
-    """
-    texts = F.transform(
-        "_windows", lambda w: F.struct(w["key"].alias("key"), F.array_join(F.slice("_lines", w["line"] + 1, w["span"]), "\n").alias("text"))
-    )
-    seen = marked.select(F.inline(texts))
-    texts = seen.groupBy("key", "text").agg(F.lit(1).alias("one"))
-    clashes = texts.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    return clashes.agg(F.collect_list("key").alias("keys"))
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the words of ``_passages``, and with ``removed_lines``."""
+    units = docs.withColumn("_units", F.split("text", r"(?<=\s)(?=\S)"))  # each word with the white space after it
 
+    def inner(passage: Column) -> Column:
+        start = passage["start"] + _breaks(F.get("_units", passage["start"])).cast("int")
+        end = passage["end"] - _breaks(F.get("_units", passage["end"] - 1)).cast("int")
+        return F.sequence(start, end)
 
-def _kept_lines(lines: Column, windows: Column) -> Column:
-    """The lines that stay; windows are those seen before."""
-    covered = F.array_sort(
-        F.array_distinct(F.flatten(F.transform(windows, lambda w: F.sequence(w["line"], w["line"] + w["span"] - 1))))
-    )
-    starts = F.array_except(covered, F.transform(covered, lambda line: line + 1))
-    ends = F.array_except(covered, F.transform(covered, lambda line: line - 1))
-    passages = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    long = F.filter(
-        passages, lambda p: _words(F.array_join(F.slice(lines, p["start"] + 1, p["end"] - p["start"] + 1), " ")) >= PASSAGE_WORDS
-    )
-    removed = F.flatten(F.transform(long, lambda p: F.sequence(p["start"], p["end"])))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    return F.transform(kept, lambda line: F.get(lines, line))
+    covered = units.withColumn("_cut", F.array_sort(F.array_distinct(F.flatten(F.transform("_passages", inner)))))
+    starts = F.array_except("_cut", F.transform("_cut", lambda i: i + 1))
+    ends = F.array_except("_cut", F.transform("_cut", lambda i: i - 1))
+    runs = covered.withColumn("_runs", F.arrays_zip(starts.alias("start"), ends.alias("end")))
+
+    def before(run: Column, i: Column) -> Column:
+        """The text from the cut before to this one; a line's end after the cut is kept if there is none before it."""
+        start = F.when(i > 0, F.get("_runs", i - 1)["end"] + 1).otherwise(0)
+        text = F.array_join(F.slice("_units", start + 1, run["start"] - start), "")
+        joins = (run["start"] > 0) & _breaks(F.get("_units", run["end"])) & ~_breaks(F.get("_units", run["start"] - 1))
+        return F.when(joins, F.concat(F.rtrim(text, F.lit(_SPACE)), F.lit("\n"))).otherwise(text)
+
+    last = F.get("_runs", F.size("_runs") - 1)["end"] + 1
+    rest = F.array_join(F.slice("_units", last + 1, F.size("_units")), "")
+    head = F.array_join(F.transform("_runs", before), "")
+    text = F.when(F.size("_runs") == 0, F.col("text")).when(rest == "", F.rtrim(head, F.lit(_SPACE))).otherwise(F.concat(head, rest))
+    lines = F.transform("_runs", lambda r: 1 + F.size(F.filter(F.slice("_units", r["start"] + 1, r["end"] - r["start"]), _breaks)))
+    return runs.withColumns({"text": text, "removed_lines": F.aggregate(lines, F.lit(0), lambda a, b: a + b)})
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with passages seen before cut from ``text``.
 
-    ``removed_lines`` counts the lines cut; it replaces a column of that name.
+    ``removed_lines`` counts the lines cut in whole or in part; it replaces a column of that name.
     """
-    windows = repeated_windows(docs)
+    seeds = repeated_seeds(docs)
     rows = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    joined = rows.join(windows, F.col("_document").eqNullSafe(windows.document), "left")
-    # Lines are stored as an array, so the functions below refer to it without splitting the text again.
-    others = [rows[name] for name in docs.columns if name not in ("text", "removed_lines")]
-    marked = joined.select(*others, F.split(rows.text, "\n").alias("_lines"), windows.windows.alias("_windows"))
-    marked = storage.materialize(marked, "marked-lines")
-    clashing = F.lit(clashing_keys(marked).first().keys).cast("array<bigint>")
-    marked = marked.withColumn("_seen", F.filter("_windows", lambda w: ~w["first"] & ~F.array_contains(clashing, w["key"])))
-    kept = F.when(F.size("_seen") > 0, _kept_lines(F.col("_lines"), F.col("_seen"))).otherwise(F.col("_lines"))
-    out = marked.withColumn("_kept", kept).withColumns(
-        {"text": F.array_join("_kept", "\n"), "removed_lines": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0))}
-    )
-    return out.select(*[name for name in docs.columns if name != "removed_lines"], "removed_lines")
+    joined = rows.join(seeds, F.col("_document").eqNullSafe(seeds.document), "left")
+    others = [rows[name] for name in docs.columns if name != "removed_lines"]
+    marked = storage.materialize(joined.select(*others, rows["_document"], seeds.seeds.alias("_seeds")), "marked-documents")
+    passages = storage.materialize(repeated_passages(marked), "passages").select(F.col("_document").alias("_place"), F.col("passages").alias("_passages"))
+    names = [name for name in docs.columns if name != "removed_lines"]
+    # Only documents that hold a later occurrence are joined again.
+    later = F.coalesce(F.exists("_seeds", lambda seed: ~seed["first"]), F.lit(False))
+    found = marked.filter(later).join(passages, F.col("_document").eqNullSafe(F.col("_place")), "left")
+    found = found.withColumn("_passages", F.coalesce("_passages", F.array().cast(passages.schema["_passages"].dataType)))
+    whole = marked.filter(~later).select(*names, F.lit(0).alias("removed_lines"))
+    return whole.unionByName(cut_passages(found).select(*names, "removed_lines"))
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,13 +81,41 @@ def test_passages_repeated_within_a_document_and_many_times(spark):
     assert found == {0: "\n".join([*shared, "middle"])} | {k + 1: f"start {k}" for k in range(300)}
 
 
+def test_passages_that_start_and_end_inside_lines_are_cut(spark):
+    words = [f"p{i}" for i in range(59)]
+    texts = [
+        "before it " + " ".join(words[:17]) + "\n" + " ".join(words[17:42]) + "\n" + " ".join(words[42:]) + " after it",
+        "other start " + " ".join(words[:17]) + "\n" + " ".join(words[17:42]) + "\n" + " ".join(words[42:]) + " other end",
+        "one line with " + " ".join(words[:50]) + " in its middle",
+        "one word less " + " ".join(words[:49]) + " stays",
+        "first line " + " ".join(words) + "\nnext line",
+    ]
+    found = {row.doc_id: row.text for row in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "other start other end", 2: "one line with in its middle", 3: texts[3], 4: "first line\nnext line"}
+
+
+def shared_runs(texts, kind=set) -> set[str]:
+    """All runs of 50 words that stand in more than one text; with ``kind=list`` also those that one text repeats."""
+    split = [(text or "").split() for text in texts]
+    seen = Counter(run for words in split for run in kind(" ".join(words[k : k + 50]) for k in range(len(words) - 49)))
+    return {run for run, n in seen.items() if n > 1}
+
+
 def test_line_dedup_keeps_every_row_and_every_distinct_long_passage(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     before = {row.doc_id: row.text for row in docs.collect()}
     after = {row.doc_id: row.text for row in line_dedup.remove_repeated_passages(docs).collect()}
     assert before.keys() == after.keys()
-    lines = Counter(line for text in after.values() if text for line in text.split("\n"))
-    assert all(line in lines for text in before.values() if text for line in text.split("\n"))
+    repeated = shared_runs(before.values())
+    assert repeated and not repeated & shared_runs(after.values())
+    # A line is cut only where it holds a part of a repeated passage; every other line still stands in full.
+    lines = {" ".join(line.split()) for text in after.values() for line in (text or "").split("\n")}
+    passages = "\n".join(shared_runs(before.values(), list))
+    for line in (line.split() for text in before.values() for line in (text or "").split("\n")):
+        pairs = [" ".join(line[k : k + 2]) for k in range(max(1, len(line) - 1))]
+        assert not line or " ".join(line) in lines or any(pair in passages for pair in pairs)
+    words = {word for text in after.values() for word in (text or "").split()}
+    assert all(word in words for text in before.values() for word in (text or "").split())
     odd = odd_documents(spark)
     assert line_dedup.remove_repeated_passages(odd).count() == odd.count()
     assert line_dedup.remove_repeated_passages(documents(spark, [])).isEmpty()
