@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -228,21 +230,41 @@ def churn_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select("model", "split", "members", "accuracy")
 
 
+#: Tree counts at which each boosted fit is scored.
+BOOSTED_TREES = (20, 40, 60, 80, 100)
+
+
 def _grid_points():
     """Grid points per model family, in listed order."""
     points = []
     for crit in ("gini", "entropy"):
-        for depth in (2, 4, 7):
+        for depth in range(2, 8):
             points.append(("decision_tree", {"impurity": crit, "maxDepth": depth}))
     for trees in (10, 100):
-        for depth in (4, 8):
+        for depth in range(4, 9):
             points.append(("random_forest", {"numTrees": trees, "maxDepth": depth}))
-    for depth in (2, 6):
+    for depth in range(2, 7):
         for rate in (0.05, 0.3):
-            points.append(("boosted_trees", {"maxDepth": depth, "maxIter": 20, "stepSize": rate}))
+            for trees in BOOSTED_TREES:
+                points.append(("boosted_trees", {"maxDepth": depth, "maxIter": trees, "stepSize": rate}))
     return points
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first ``n`` trees."""
+    java, context = model._java_obj, SparkContext._active_spark_context
+    jvm, gateway = context._jvm, context._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(jvm.double, n)
+    for i in range(n):
+        trees[i] = java.trees()[i]
+        weights[i] = model.treeWeights[i]
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{n}", trees, weights, model.numFeatures, model.numClasses
+    )
+    return GBTClassificationModel(shorter)
+
+
 def _family_estimator(family: str, params: dict):
     if family == "decision_tree":
         return DecisionTreeClassifier(labelCol=LABEL, featuresCol="features", seed=42, **params)
@@ -261,19 +283,33 @@ def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     fold_frames = [(train_x.filter(F.col("fold") != k), train_x.filter(F.col("fold") == k)) for k in range(folds)]
     points = _grid_points()
 
-    def fold_accuracy(task):
-        (family, params), (fit_part, test_part) = task
-        m = _family_estimator(family, params).fit(fit_part)
+    def accuracy(m, test_part):
         return float(
             m.transform(test_part).select(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
         )
 
-    tasks = [(pt, ff) for pt in points for ff in fold_frames]
+    def fold_accuracies(task):
+        """Accuracy by grid point; one boosted fit serves all its tree counts."""
+        members, (fit_part, test_part) = task
+        family, params = points[members[-1]]
+        m = _family_estimator(family, params).fit(fit_part)
+        if family != "boosted_trees":
+            return {members[0]: accuracy(m, test_part)}
+        return {i: accuracy(first_trees(m, min(points[i][1]["maxIter"], len(m.treeWeights))), test_part) for i in members}
+
+    fits = {}
+    for i, (family, params) in enumerate(points):
+        shared = {k: v for k, v in params.items() if k != "maxIter"}
+        fits.setdefault((family, *shared.items()), []).append(i)
+    tasks = [(members, ff) for members in fits.values() for ff in fold_frames]
+    accs_of = {i: [] for i in range(len(points))}
     with ThreadPoolExecutor(max_workers=8) as pool:
-        accs_flat = list(pool.map(fold_accuracy, tasks))
+        for found in pool.map(fold_accuracies, tasks):
+            for i, value in found.items():
+                accs_of[i].append(value)
     out_rows = []
     for i, (family, params) in enumerate(points):
-        accs = accs_flat[i * folds:(i + 1) * folds]
+        accs = accs_of[i]
         mean = sum(accs) / folds
         std = (sum((a - mean) ** 2 for a in accs) / (folds - 1)) ** 0.5
         out_rows.append((family, ", ".join(f"{k}={v}" for k, v in params.items()), mean, std, params))

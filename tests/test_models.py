@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.ml.linalg import Vectors
+
 from curbside.plans import churn, models
 
 
@@ -92,3 +94,20 @@ def test_grid_search_laws(spark, sf001):
         best = [r for r in rows if r.family == f and r.best == 1][0]
         assert best.mean_accuracy == max(r.mean_accuracy for r in rows if r.family == f)
     assert all(0 <= r.mean_accuracy <= 1 for r in rows)
+
+
+def test_grid_covers_all_depths_and_tree_counts():
+    points = models._grid_points()
+    assert {p["maxDepth"] for family, p in points if family == "decision_tree"} == set(range(2, 8))
+    boosted = {(p["maxDepth"], p["maxIter"]) for family, p in points if family == "boosted_trees"}
+    assert boosted == {(depth, trees) for depth in range(2, 7) for trees in (20, 40, 60, 80, 100)}
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    rows = [(float((k * 7 % 13 > 5) ^ (k % 5 == 0)), Vectors.dense(k * 7 % 13, k % 5, k % 3)) for k in range(200)]
+    data = spark.createDataFrame(rows, ["churned", "features"])
+    params = {"maxDepth": 2, "stepSize": 0.3}
+    long = models._family_estimator("boosted_trees", params | {"maxIter": 6}).fit(data)
+    short = models._family_estimator("boosted_trees", params | {"maxIter": 3}).fit(data)
+    cut = models.first_trees(long, 3)
+    assert [r.probability for r in cut.transform(data).collect()] == [r.probability for r in short.transform(data).collect()]
