@@ -41,10 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document in the mixture."""
+    """Token ids of every document in the mixture, and the SHA-256 of the bytes that they decode to."""
     rank_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = bpe_codec.encode(F.col("text"), rank_path)
-    return docs.select("doc_id", "source", ids.alias("token_ids"))
+    encoded = bpe_codec.encode_documents(docs.select("doc_id", "source", "text"), rank_path)
+    return encoded.select("doc_id", "source", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
