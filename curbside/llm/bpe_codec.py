@@ -6,7 +6,8 @@ pattern on its own, so a long text may be cut wherever no match can span the
 cut; ``split_long`` finds such places and keeps the library's working memory
 independent of the text's length.
 
-Null texts encode like empty ones, to no ids, and decode to empty bytes.
+Null texts encode like empty ones, to no ids, and decode to empty bytes. Every
+row gives one row, repeated ones too, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -65,6 +66,11 @@ def encode_text(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     return np.concatenate([encoding.encode_to_numpy(piece) for piece in split_long(text)])
 
 
+def decode_ids(encoding: tiktoken.Encoding, ids: pa.Array | np.ndarray) -> bytes:
+    """The bytes of one text's ids; only these ids become Python numbers."""
+    return encoding.decode_bytes(ids.tolist())
+
+
 def encode(text: Column, rank_path: str) -> Column:
     """Token ids (array<int>) of a string column; every worker reads ``rank_path``."""
 
@@ -86,15 +92,31 @@ def decode(ids: Column, rank_path: str) -> Column:
     @F.arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
         encoding = load_encoding(rank_path)
-        return pa.array([encoding.decode_bytes(x or []) for x in lists.to_pylist()], pa.binary())
+        return pa.array([decode_ids(encoding, own.values) if own.is_valid else b"" for own in lists], pa.binary())
 
     return data(ids)
 
 
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
-    """``docs`` with two more columns, which replace columns of these names: ``token_ids`` and ``decoded``."""
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), rank_path))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), rank_path))
+    """``docs`` with two more columns, which replace columns of these names: ``token_ids`` and ``decoded``.
+
+    Each text is encoded and its ids decoded before the next one, so a task never holds the ids of many texts as
+    Python numbers.
+    """
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both_ways(texts: pa.Array) -> pa.Array:
+        encoding = load_encoding(rank_path)
+        parts, decoded = [np.empty(0, np.uint32)], []
+        for text in texts:
+            parts.append(encode_text(encoding, text.as_py()))
+            decoded.append(decode_ids(encoding, parts[-1]))
+        offsets = pa.array(np.cumsum([len(part) for part in parts]), pa.int32())
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts).astype(np.int32)))
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())], names=["token_ids", "decoded"])
+
+    others = [name for name in docs.columns if name not in ("token_ids", "decoded")]
+    return docs.withColumn("_coded", both_ways("text")).select(*others, "_coded.*")
 
 
 def document_digests(docs: DataFrame, rank_path: str) -> DataFrame:

@@ -6,11 +6,11 @@ differ in at most ``MAX_BITS`` = 4 bits. Four differing bits touch at most four
 of the eight bytes, so linked fingerprints share at least four positional
 bytes.
 
-The index posts each distinct fingerprint under ``TRIPLES``, sets of three
-byte positions chosen so that any four shared positions contain one of them.
-Fingerprints that meet under the same three bytes are compared: those sharing
-at least four bytes in all are verified by their differing bits. Each posting
-list gives at most one link per fingerprint, enough to keep its group together.
+The index posts each distinct fingerprint under every choice of four byte
+positions with the bytes found there. Fingerprints that meet in a list therefore
+share the guaranteed number of bytes and are verified by their differing bits.
+Each posting list gives at most one link per fingerprint, enough to keep its
+group together.
 
 A list longer than ``LONG_LIST`` is not compared pairwise. Two fingerprints
 differ in at most four bits exactly if flipping at most two bits in each can
@@ -19,7 +19,7 @@ grows with the list's length, not its square.
 
 Texts without words have fingerprint zero and are linked like any other; null
 counts as empty. Repeated rows are linked and one stays; rows without a
-``doc_id`` have no name to be dropped by and stay. An empty table gives an empty
+``doc_id`` link nothing, have no name to be dropped by and stay. An empty table gives an empty
 result.
 """
 
@@ -31,7 +31,7 @@ from itertools import combinations, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.components import connected_components
@@ -45,23 +45,8 @@ LONG_LIST = 1024
 HASHES_AT_ONCE = 1 << 16
 
 
-def covering_triples() -> list[tuple[int, int, int]]:
-    """Twenty of the 56 triples of 8 byte positions, such that every four positions contain one.
-
-    The positions form a cycle of three classes; a triple counts if it lies in one
-    class, or has two positions in a class and one in the next.
-    """
-    kind = [0, 0, 0, 1, 1, 1, 2, 2]
-    chosen = []
-    for triple in combinations(range(8), 3):
-        kinds = [kind[p] for p in triple]
-        twice = next((k for k in kinds if kinds.count(k) == 2), None)
-        if len(set(kinds)) == 1 or (twice is not None and (twice + 1) % 3 in kinds):
-            chosen.append(triple)
-    return chosen
-
-
-TRIPLES = covering_triples()
+#: Any ``MAX_BITS`` differing bits leave one of these choices of bytes equal.
+BYTE_CHOICES = list(combinations(range(8), 8 - MAX_BITS))
 
 
 def fingerprint(text: str | None) -> int:
@@ -157,12 +142,15 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(made), pa.array(nodes)], names=["variant", "node"])
 
 
+def _signed(mask: int) -> Column:
+    return F.lit(int(np.uint64(mask).view(np.int64)))
+
+
 def fingerprint_links(distinct: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``node``s whose fingerprints differ in at most ``MAX_BITS`` bits."""
-    byte = [F.shiftrightunsigned("fingerprint", 8 * p).bitwiseAND(F.lit(255)) for p in range(8)]
-    keys = [
-        F.lit(k << 24) + F.shiftleft(byte[a], 16) + F.shiftleft(byte[b], 8) + byte[c] for k, (a, b, c) in enumerate(TRIPLES)
-    ]
+    masks = [sum(255 << 8 * p for p in positions) for positions in BYTE_CHOICES]
+    # The choice's number and the 32 bits of its bytes, brought together by a hash of the masked fingerprint.
+    keys = [F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(_signed(mask))) for k, mask in enumerate(masks)]
     postings = distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "node")
     counts = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     long = storage.materialize(counts.filter(F.col("n") > long_list).select("key"), "long-lists")
@@ -186,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable over links."""
     marked = storage.materialize(fingerprints(docs), "fingerprints")
     distinct = storage.materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(distinct))
+    groups = connected_components(fingerprint_links(distinct.filter("node is not null")))
     component = F.coalesce("component", "node").alias("component_id")
     of_fingerprint = distinct.join(groups, "node", "left").select("fingerprint", component)
     return marked.join(of_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -22,6 +22,7 @@ gives an empty shard set.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -43,6 +44,11 @@ BLOCK = 256
 CHUNK_IDS = 1 << 16
 #: Pieces of text whose ids a worker remembers.
 REMEMBERED = 1_500_000
+#: Longer pieces, in characters, are rarely seen again.
+LONGEST_REMEMBERED = 64
+
+# A lone line break before a letter or number.
+_LONE_BREAK = re.compile(r"\n(?<=\S\n)(?=[^\W_])")
 
 CHUNK_SCHEMA = (
     "shard int, first_doc long, shard_start long, n_ids long, doc_ids array<long>, doc_lengths array<long>, "
@@ -129,10 +135,11 @@ def _byte_signs() -> dict[int, str]:
 class PieceTokenizer(dict):
     """Encodes texts with a byte-level BPE file of the tokenizers library, remembering the ids of pieces seen before.
 
-    The model merges bytes only inside matches of its split pattern, and a
-    single space before a visible character always starts a match. So a text
-    without double or trailing spaces is the sequence of its space-separated
-    pieces, and each distinct piece goes through the library once.
+    The model merges bytes only inside matches of its split pattern. A single
+    space before a visible character always starts a match, and a lone line
+    break before a letter or number is one. So a text without double or trailing
+    spaces is the sequence of the pieces between these places, and each distinct
+    piece goes through the library once.
     """
 
     SIGNS = _byte_signs()
@@ -150,15 +157,10 @@ class PieceTokenizer(dict):
             ids = array("I", [token.id for token in self.model.tokenize(signs)]).tobytes()
         elif word[-1:].isalnum() and word != piece:  # so are signs after a letter or number
             ids = self[word] + self[piece[len(word) :]]
-        elif "\n" in piece[1:-1]:
-            before, _, after = piece.partition("\n")
-            if before and not before[-1].isspace() and after[0].isalnum():  # and a lone line break
-                ids = self[before] + self["\n"] + self[after]
-            else:
-                ids = self._library(piece)
         else:
             ids = self._library(piece)
-        self[piece] = ids
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
         return ids
 
     def _library(self, text: str) -> bytes:
@@ -170,7 +172,7 @@ class PieceTokenizer(dict):
             return self._library(text)
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        return b"".join(map(self.__getitem__, _LONE_BREAK.sub("\0\n\0", text).replace(" ", "\0 ").split("\0")))
 
 
 @lru_cache(maxsize=2)

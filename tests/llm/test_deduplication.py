@@ -168,10 +168,9 @@ def test_links_connect_what_brute_force_connects(spark, long_list):
     assert [groups.get(node, node) for node in range(len(values))] == brute_groups(values)
 
 
-def test_any_four_shared_bytes_hold_a_triple():
-    from itertools import combinations
-
-    assert all(any(set(triple) <= set(four) for triple in simhash_dedup.TRIPLES) for four in combinations(range(8), 4))
+def test_near_duplicates_without_an_id(spark):
+    docs = documents(spark, ["a text", "another text"]).selectExpr("nullif(doc_id, 0) AS doc_id", "text", "lang", "source", "n_chars")
+    assert sorted(row.text for row in simhash_dedup.drop_near_duplicates(docs).collect()) == ["a text", "another text"]
 
 
 def test_components_of_chains_and_stars(spark):

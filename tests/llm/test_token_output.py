@@ -50,6 +50,13 @@ def test_pieces_give_the_ids_of_whole_texts():
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:100]
 
 
+def test_many_short_lines_in_one_text():
+    own, library = token_shards.load_tokenizer(JSON_PATH), Tokenizer.from_file(JSON_PATH)
+    text = "\n".join(str(k * k) for k in range(100_000)) + "."
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(map(len, own)) <= token_shards.LONGEST_REMEMBERED
+
+
 def test_shards_hold_every_document_in_order(spark):
     library = Tokenizer.from_file(JSON_PATH)
     library.encode_special_tokens = True
