@@ -37,6 +37,9 @@ SEED_WORDS = 12
 #: Starts among which one is picked: those of all seeds within one shortest passage.
 STARTS = PASSAGE_WORDS - SEED_WORDS + 1
 
+#: Where a few words repeat on end, all seeds are alike, and one of each so many words is enough to cover the whole.
+SPREAD = 12
+
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -44,25 +47,38 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
+def _smaller(step: int) -> Column:
+    """Each of ``ranks`` or the one ``step`` places on, whichever is smaller."""
+    starts = F.slice("ranks", 1, F.size("ranks") - step)
+    return F.transform(starts, lambda rank, i: F.least(rank, F.get("ranks", i + step)))
+
+
 def repeated_seeds(docs: DataFrame) -> DataFrame:
     """Per document: its seeds that occur elsewhere too, and whether each is the first of its kind."""
     document = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document")
     words = docs.select(document, _words(F.col("text")).alias("words")).filter(F.size("words") >= PASSAGE_WORDS)
     # The hash stands in the upper half and the position in the lower, so the smallest value tells its place.
     ranks = F.transform("words", lambda word, i: F.shiftleft(F.xxhash64(word), 32).bitwiseOR(i.cast("long")))
+    # The smallest of STARTS ranks is the smallest of three that each stand for 13, found by doubling.
     ranked = words.select("document", "words", ranks.alias("ranks"))
-    # The smallest of STARTS ranks is the smallest of three that each stand for a third of them.
+    for step in (1, 2, 4, 5):
+        ranked = ranked.select("document", "words", _smaller(step).alias("ranks"))
     third = STARTS // 3
-    thirds = F.transform(F.sequence(F.lit(1), F.size("ranks") - third + 1), lambda start: F.array_min(F.slice("ranks", start, third)))
-    ranked = ranked.select("document", "words", thirds.alias("thirds"))
     last = F.size("words") - PASSAGE_WORDS
     smallest = F.transform(
         F.sequence(F.lit(0), last),
-        lambda start: F.least(*[F.get("thirds", start + k * third) for k in range(3)]),
+        lambda start: F.least(*[F.get("ranks", start + k * third) for k in range(3)]),
     )
     picked = F.transform(F.array_distinct(smallest), lambda rank: rank.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
     seeds = F.transform(picked, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, SEED_WORDS)).alias("key")))
-    seeds = storage.materialize(ranked.select("document", F.inline(seeds)), "seeds")
+    found = ranked.select("document", seeds.alias("seeds"))
+
+    def needed(seed: Column, i: Column) -> Column:
+        before, after = F.get("seeds", i - 1), F.get("seeds", i + 1)
+        inside = (seed["key"] == before["key"]) & (seed["key"] == after["key"]) & (F.floor(seed["at"] / SPREAD) == F.floor(before["at"] / SPREAD))
+        return ~F.coalesce(inside, F.lit(False))
+
+    seeds = storage.materialize(found.select("document", F.inline(F.filter("seeds", needed))), "seeds")
     place = F.struct("document", "at")
     kinds = seeds.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     shared = seeds.join(kinds.filter("n > 1").drop("n"), "key")
