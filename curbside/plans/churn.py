@@ -40,32 +40,20 @@ NUMERIC_COLUMNS = FEATURE_COLUMNS + ("days_to_next_order",)
 TEXT_COLUMNS = ("gender", "marital_status", "city", "children_count")
 
 
-def churn_features(
-    spark: SparkSession,
-    data_dir: str,
-    country: str | None = "United States",
-    days: int = 14,
-    cutoff: datetime | None = None,
-) -> DataFrame:
+def churn_features(spark: SparkSession, data_dir: str, country: str | None = "United States", days: int = 14) -> DataFrame:
     """One row per member with at least two orders before the held-out orders.
 
     Held-out orders are all of a member's orders at its latest ``order_ts``;
     history is every earlier order. The anchor for recency and age is the
     latest history order over all members, taken before the country filter.
 
-    By default ``length_of_relationship`` and the two relative measures run up
-    to the held-out orders, so they hold part of the answer. With ``cutoff``,
-    history is every order before that time, no feature looks at a later one,
-    and a member who has not come back counts as churned.
+    ``length_of_relationship`` and the two relative measures run up to the
+    held-out orders, so they hold part of the answer;
+    ``churn_features_at_cutoff`` has features without it.
     """
     mo = tables.member_orders(spark, data_dir)
-    if cutoff is None:
-        last = mo.groupBy("customer_id").agg(F.max("order_ts").alias("held_out_ts"))
-        hist = mo.join(last, "customer_id").filter(F.col("order_ts") < F.col("held_out_ts"))
-    else:
-        at = F.lit(cutoff).cast("timestamp_ntz")
-        later = mo.filter(F.col("order_ts") >= at).groupBy("customer_id").agg(F.min("order_ts").alias("held_out_ts"))
-        hist = mo.filter(F.col("order_ts") < at).join(later, "customer_id", "left")
+    last = mo.groupBy("customer_id").agg(F.max("order_ts").alias("held_out_ts"))
+    hist = mo.join(last, "customer_id").filter(F.col("order_ts") < F.col("held_out_ts"))
     anchor = hist.select(F.max("order_ts")).scalar()
     gaps = with_order_gaps(hist)
     per_member = gaps.groupBy("customer_id").agg(
@@ -83,7 +71,7 @@ def churn_features(
         "customer_id", "birthday_date", "country", *TEXT_COLUMNS
     )
     j = per_member.join(m, "customer_id").withColumn("_anchor", F.to_date(anchor))
-    length = days_between("first_ts", "held_out_ts") if cutoff is None else F.datediff(at, F.to_date("first_ts"))
+    length = days_between("first_ts", "held_out_ts")
     to_next = days_between("last_ts", "held_out_ts")
     out = j.select(
         "customer_id",
@@ -100,7 +88,7 @@ def churn_features(
         (F.year("_anchor") - F.year("birthday_date")).cast("int").alias("age"),
         *TEXT_COLUMNS,
         to_next.cast("int").alias("days_to_next_order"),
-        F.coalesce(to_next > days, F.lit(True)).cast("int").alias("churned"),
+        (to_next > days).cast("int").alias("churned"),
         "country",
     )
     if country is not None:
@@ -112,7 +100,7 @@ def churn_feature_table(
     spark: SparkSession, data_dir: str, country: str | None = "United States", days: int = 14
 ) -> DataFrame:
     """Build the member feature table and write it (view ``churn_feature_table``)."""
-    return storage.save_table(churn_features(spark, data_dir, country, days), "churn_feature_table")
+    return storage.publish_table(churn_features(spark, data_dir, country, days), "churn_feature_table")
 
 
 CHURN_FEATURE_TABLE_SQL = with_clean(
@@ -223,7 +211,7 @@ def churn_features_at_cutoff(
         last[2].alias("third_last_order_ts"),
         F.coalesce("churned", F.lit(1)).alias("churned"),
     )
-    return storage.save_table(features, "churn_features_at_cutoff")
+    return storage.publish_table(features, "churn_features_at_cutoff")
 
 
 CHURN_FEATURES_AT_CUTOFF_SQL = with_clean(

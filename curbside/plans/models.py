@@ -140,7 +140,7 @@ def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every member of the feature table with the saved churn model and write the scores."""
     loaded, rows, _ = saved_churn_model(spark, data_dir)
     scored = score(loaded, rows).select(KEY, "churn_probability", "predicted_churn")
-    return storage.save_table(scored, "churn_scores")
+    return storage.publish_table(scored, "churn_scores")
 
 
 def churn_model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ Structured Streaming query reads it and, per micro-batch:
    the batch holds. New orders are stored; a known order is stored again only if
    this copy landed earlier, as a correction of its first landing time;
 2. derives the additive deltas of the new orders: orders, sales, new
-   member-days, and orders and sales per truck and month;
+   member-days, orders and sales per truck and month, and what each member did
+   on each day;
 3. records the batch's folder in the feed's commit list.
 
 Readers see committed folders only. A batch that failed half-way is written
@@ -20,6 +21,7 @@ time of each order, whatever order the batches came in.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from curbside.plans import member_days
 from curbside.sources.storage import path_exists
 from curbside.sources.tables import first_loaded_orders
 
@@ -104,15 +107,15 @@ def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id
 
 
 def _write_deltas(feed: OrderFeed, new: DataFrame, known: DataFrame, folder: str) -> None:
-    """Store what a batch's new orders add to the daily and the truck-month table."""
+    """Store what a batch's new orders add to the daily, the truck-month and the member-day table."""
 
-    def member_days(orders: DataFrame) -> DataFrame:
+    def ordering_members(orders: DataFrame) -> DataFrame:
         return orders.filter("customer_id is not null").select(F.to_date("order_ts").alias("order_date"), "customer_id")
 
     new_members = (
-        member_days(new)
+        ordering_members(new)
         .distinct()
-        .join(member_days(known), ["order_date", "customer_id"], "left_anti")
+        .join(ordering_members(known), ["order_date", "customer_id"], "left_anti")
         .groupBy("order_date")
         .agg(F.count(F.lit(1)).alias("new_members"))
     )
@@ -127,6 +130,7 @@ def _write_deltas(feed: OrderFeed, new: DataFrame, known: DataFrame, folder: str
         F.count(F.lit(1)).alias("orders"), F.sum("order_total").cast("decimal(28,4)").alias("sales")
     )
     truck_month.write.parquet(f"{feed.root}/truck_month/{folder}")
+    member_days.member_day_parts(new).write.parquet(f"{feed.root}/member_days/{folder}")
 
 
 def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, files_per_batch: int = 1) -> None:
@@ -163,6 +167,16 @@ def daily_activity(spark: SparkSession, feed: OrderFeed) -> DataFrame:
     )
 
 
+def member_day_table(spark: SparkSession, feed: OrderFeed) -> DataFrame:
+    """What each member did on each day, late orders included."""
+    return member_days.merged_days(feed.read(spark, "member_days", member_days.PARTS_SCHEMA).drop("batch"))
+
+
+def latest_order_date(spark: SparkSession, feed: OrderFeed) -> date | None:
+    """The day of the latest order, guests included."""
+    return feed.read(spark, "daily", _DAILY_SCHEMA).agg(F.max("order_date")).first()[0]
+
+
 def truck_month_sales(spark: SparkSession, feed: OrderFeed, trucks: DataFrame) -> DataFrame:
     """Monthly orders and sales per truck from the deltas, with the truck's city (null if unknown)."""
     d = feed.read(spark, "truck_month", _TRUCK_MONTH_SCHEMA)

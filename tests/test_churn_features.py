@@ -8,6 +8,7 @@ from decimal import Decimal
 from sparkcheck import assert_same_rows, duck_rows
 
 from curbside.plans import churn
+from curbside.sources import storage
 
 
 def test_feature_table_matches_reference_sql(spark, sf001):
@@ -100,8 +101,15 @@ def test_features_before_a_cutoff_ignore_later_orders(spark, sf001, tmp_path):
     header = spark.read.parquet(f"{sf001}/order_header.parquet")
     header.filter(header.order_ts < cutoff).write.parquet(f"{tmp_path}/order_header.parquet")
     spark.read.parquet(f"{sf001}/customer_loyalty.parquet").write.parquet(f"{tmp_path}/customer_loyalty.parquet")
-    whole = churn.churn_features(spark, sf001, cutoff=cutoff)
-    features = whole.drop("days_to_next_order", "churned")
-    early = churn.churn_features(spark, str(tmp_path), cutoff=cutoff).select(features.columns)
+    whole = churn.churn_features_at_cutoff(spark, sf001, cutoff)
+    features = whole.drop("churned")
+    early = churn.churn_features_at_cutoff(spark, str(tmp_path), cutoff).select(features.columns)
     assert sorted(map(str, features.collect())) == sorted(map(str, early.collect()))
     assert whole.filter("churned = 0").count() > 0
+
+
+def test_written_tables_are_found_by_name(spark, sf0001):
+    for job, name in ((churn.churn_feature_table, "churn_feature_table"), (churn.churn_features_at_cutoff, "churn_features_at_cutoff")):
+        written = job(spark, sf0001)
+        found = storage.latest_table(spark.newSession(), name)
+        assert sorted(map(str, found.collect())) == sorted(map(str, written.collect()))
