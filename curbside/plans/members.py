@@ -137,13 +137,18 @@ FROM member_orders GROUP BY customer_id
 
 
 def member_favourite_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Each member's ``n`` most frequently bought items (by line count), joined by ', '.
+    """Each member's ``n`` most frequently bought items (by line count), joined by ', '."""
+    return favourite_items(_member_lines(spark, data_dir), n)
+
+
+def favourite_items(lines: DataFrame, n: int = 3) -> DataFrame:
+    """``favourite_items`` per member, from lines with their member and menu attributes.
 
     Ties go to the smaller item name (binary order), then item id. The window
     runs over the member x item counts, at most one row per menu item per
     member.
     """
-    counts = _member_lines(spark, data_dir).groupBy("customer_id", "menu_item_id", "menu_item_name").agg(
+    counts = lines.groupBy("customer_id", "menu_item_id", "menu_item_name").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     w = Window.partitionBy("customer_id").orderBy(F.desc("cnt"), F.asc("menu_item_name"), F.asc("menu_item_id"))
@@ -181,11 +186,14 @@ def _mode(df: DataFrame, key: str, value: str, weight: str | None = None) -> Dat
 
 def member_favourite_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's most frequent truck brand and menu type (by lines) and daypart (by orders)."""
-    ml = _member_lines(spark, data_dir)
+    return favourite_values(_member_lines(spark, data_dir), tables.member_orders(spark, data_dir))
+
+
+def favourite_values(ml: DataFrame, orders: DataFrame) -> DataFrame:
+    """Favourite brand, menu type and daypart per member of ``orders``; ``ml`` are their lines with menu attributes."""
     brand = _mode(ml, "customer_id", "truck_brand_name").withColumnRenamed("truck_brand_name", "favourite_brand")
     mtype = _mode(ml, "customer_id", "menu_type").withColumnRenamed("menu_type", "favourite_menu_type")
-    mo = tables.member_orders(spark, data_dir).withColumn("favourite_daypart", daypart("order_ts"))
-    part = _mode(mo, "customer_id", "favourite_daypart")
+    part = _mode(orders.withColumn("favourite_daypart", daypart("order_ts")), "customer_id", "favourite_daypart")
     return part.join(brand, "customer_id", "left").join(mtype, "customer_id", "left").select(
         "customer_id", "favourite_brand", "favourite_menu_type", "favourite_daypart"
     )
@@ -239,9 +247,13 @@ MEMBER_CATEGORY_MIX_SQL = with_clean(
 
 def member_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's spend and gross profit at today's menu prices."""
-    ml = _member_lines(spark, data_dir)
+    return spend_and_profit(_member_lines(spark, data_dir))
+
+
+def spend_and_profit(lines: DataFrame) -> DataFrame:
+    """``spend`` and ``profit`` per member, from lines with their member and menu attributes."""
     unit_profit = F.col("sale_price_usd") - F.col("cost_of_goods_usd")
-    return ml.groupBy("customer_id").agg(
+    return lines.groupBy("customer_id").agg(
         F.sum("price").cast("decimal(28,4)").alias("spend"),
         F.sum(unit_profit * F.col("quantity")).cast("decimal(38,4)").alias("profit"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from sparkcheck import assert_same_rows, duck_rows
 
-from curbside.plans import churn, churn_reports, feed_audit, members, products, profiling, sales
+from curbside.plans import churn, churn_reports, feed_audit, member_file, members, products, profiling, sales
 from curbside.sources import storage, tables
 
 CASES = [
@@ -55,6 +55,7 @@ CASES = [
     (products.menu_catalog_filter, products.MENU_CATALOG_FILTER_SQL),
     (products.item_quantity_by_year, products.ITEM_QUANTITY_BY_YEAR_SQL),
     (products.item_yoy_growth, products.ITEM_YOY_GROWTH_SQL),
+    (member_file.marketing_member_file, member_file.MARKETING_MEMBER_FILE_SQL),
     (profiling.member_data_quality_profile, profiling.MEMBER_DATA_QUALITY_PROFILE_SQL),
     (profiling.member_category_counts, profiling.MEMBER_CATEGORY_COUNTS_SQL),
     (profiling.member_feature_describe, profiling.MEMBER_FEATURE_DESCRIBE_SQL),
