@@ -274,11 +274,15 @@ def _family_estimator(family: str, params: dict):
 
 
 def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validated accuracy per grid point on train; the best of each family is refitted and saved."""
+    """Five-fold cross-validated accuracy per grid point on train.
+
+    The best of each family is refitted and saved together with the preprocessing, so it scores raw member rows.
+    """
     rows = storage.save_table(_prepared_splits(spark, data_dir), "churn_model_rows")
     train = rows.filter(F.col("split") == "train")
     prep = Pipeline(stages=preprocessing_stages()).fit(train)
-    train_x = storage.save_table(_with_folds(prep.transform(train)), "churn_grid_train")
+    # Every fit reads these rows many times, so they are kept in memory once for all of them.
+    train_x = storage.save_table(_with_folds(prep.transform(train)), "churn_grid_train").persist()
     folds = 5
     fold_frames = [(train_x.filter(F.col("fold") != k), train_x.filter(F.col("fold") == k)) for k in range(folds)]
     points = _grid_points()
@@ -303,7 +307,8 @@ def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         fits.setdefault((family, *shared.items()), []).append(i)
     tasks = [(members, ff) for members in fits.values() for ff in fold_frames]
     accs_of = {i: [] for i in range(len(points))}
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    # Fits on few rows mostly wait for Spark's scheduling, so more of them run at once than there are cores.
+    with ThreadPoolExecutor(max_workers=16) as pool:
         for found in pool.map(fold_accuracies, tasks):
             for i, value in found.items():
                 accs_of[i].append(value)
@@ -319,7 +324,10 @@ def churn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
             best[family] = (label, params, mean)
     for family, (label, params, _) in best.items():
         refit = _family_estimator(family, params).fit(train_x)
-        refit.save(storage.model_path(spark, f"churn_grid_{family}"))
+        path = storage.model_path(spark, f"churn_grid_{family}")
+        PipelineModel([*prep.stages, refit]).save(path)
+        storage.register_model(spark, f"churn_grid_{family}", data_dir, path)
+    train_x.unpersist()
     data = [(f, lbl, m, s, 1 if best[f][0] == lbl else 0) for f, lbl, m, s, _ in out_rows]
     return spark.createDataFrame(
         data, "family string, params string, mean_accuracy double, std_accuracy double, best int"

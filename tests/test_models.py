@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from curbside.plans import churn, models
+from curbside.sources import storage
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,13 @@ def test_first_trees_equal_a_shorter_fit(spark):
     short = models._family_estimator("boosted_trees", params | {"maxIter": 3}).fit(data)
     cut = models.first_trees(long, 3)
     assert [r.probability for r in cut.transform(data).collect()] == [r.probability for r in short.transform(data).collect()]
+
+
+def test_saved_grid_models_score_raw_members(spark, sf001, monkeypatch):
+    points = [("decision_tree", {"impurity": "gini", "maxDepth": depth}) for depth in (2, 3)]
+    monkeypatch.setattr(models, "_grid_points", lambda: points)
+    report = models.churn_grid_search(spark, sf001).collect()
+    assert len(report) == 2 and sum(row.best for row in report) == 1
+    model = PipelineModel.load(storage.latest_model(spark, "churn_grid_decision_tree", sf001))
+    raw = models.model_input(storage.latest_table(spark, "churn_feature_table"))
+    assert models.score(model, raw).filter("churn_probability between 0 and 1").count() == raw.count() > 0
