@@ -1,16 +1,18 @@
 """Removal of passages that repeat across a corpus, wherever in a line they start or end.
 
-Words are compared, whatever white space stands between them. Of any
-``PASSAGE_WORDS`` words in a row, the start with the smallest word hash is
-picked, and the ``SEED_WORDS`` words from there are a seed. Picks depend on
-content alone, so two places that share a passage share a seed in it.
-
-Where a seed occurs again, the words around it are compared with those around
-its first occurrence by ``doc_id`` and position. If at least ``PASSAGE_WORDS``
-words in a row are equal, they are cut from the later place; each word cut
-therefore still stands in an earlier place. A word that has a line's end
-between itself and the rest of the passage stays, since single words often
-match by chance.
+Words are compared, whatever white space stands between them. A rolling hash
+over each word and the next one chooses boundaries; where none is chosen for
+long, the smallest hash of each stretch is one. Boundaries thus depend on
+content alone and don't shift when text is added before them. The ``SEED_WORDS``
+words from a boundary on are a seed, and any two places that share
+``PASSAGE_WORDS`` words share a seed in them.
+
+Where seeds occur again, the words around them are compared with those around
+their first occurrence by ``doc_id`` and position: once for all seeds that two
+documents share at the same distance. Where at least ``PASSAGE_WORDS`` words in
+a row are equal, they are cut from the later place; each word cut therefore
+still stands in an earlier place. A word that has a line's end between itself
+and the rest of the passage stays, since single words often match by chance.
 
 The first occurrence of a seed may share fewer words, as where an edited copy
 comes first. Such places are compared with each other by all their runs of
@@ -34,9 +36,12 @@ PASSAGE_WORDS = 50
 #: Words of a seed.
 SEED_WORDS = 12
 
-#: Starts among which one is picked: those of all seeds within one shortest passage.
+#: Places at which a seed can start within the shortest passage; one of them is a boundary.
 STARTS = PASSAGE_WORDS - SEED_WORDS + 1
 
+#: One of so many rolling hashes is a boundary.
+BOUNDARY_EVERY = 16
+
 #: Where a few words repeat on end, all seeds are alike, and one of each so many words is enough to cover the whole.
 SPREAD = 12
 
@@ -47,30 +52,28 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
-def _smaller(step: int) -> Column:
-    """Each of ``ranks`` or the one ``step`` places on, whichever is smaller."""
-    starts = F.slice("ranks", 1, F.size("ranks") - step)
-    return F.transform(starts, lambda rank, i: F.least(rank, F.get("ranks", i + step)))
-
-
-def repeated_seeds(docs: DataFrame) -> DataFrame:
-    """Per document: its seeds that occur elsewhere too, and whether each is the first of its kind."""
+def _seeds(docs: DataFrame) -> DataFrame:
+    """All seeds: ``document``, position ``at`` and hash ``key``."""
     document = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document")
-    words = docs.select(document, _words(F.col("text")).alias("words")).filter(F.size("words") >= PASSAGE_WORDS)
+    words = docs.filter(F.length("text") >= 2 * PASSAGE_WORDS - 1).select(document, _words(F.col("text")).alias("words"))
     # The hash stands in the upper half and the position in the lower, so the smallest value tells its place.
-    ranks = F.transform("words", lambda word, i: F.shiftleft(F.xxhash64(word), 32).bitwiseOR(i.cast("long")))
-    # The smallest of STARTS ranks is the smallest of three that each stand for 13, found by doubling.
+    places = F.when(F.size("words") >= PASSAGE_WORDS, F.size("words") - SEED_WORDS + 1).otherwise(0)
+    rolling = F.zip_with(F.slice("words", 1, places), F.slice("words", 2, places), lambda one, two: F.xxhash64(one, two))
+    ranks = F.transform(rolling, lambda key, i: F.shiftleft(key, 32).bitwiseOR(i.cast("long")))
     ranked = words.select("document", "words", ranks.alias("ranks"))
-    for step in (1, 2, 4, 5):
-        ranked = ranked.select("document", "words", _smaller(step).alias("ranks"))
-    third = STARTS // 3
-    last = F.size("words") - PASSAGE_WORDS
-    smallest = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda start: F.least(*[F.get("ranks", start + k * third) for k in range(3)]),
-    )
-    picked = F.transform(F.array_distinct(smallest), lambda rank: rank.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
-    seeds = F.transform(picked, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, SEED_WORDS)).alias("key")))
+    small = F.filter("ranks", lambda rank: rank < -(2**63) + 2**64 // BOUNDARY_EVERY)
+    ranked = ranked.select("document", "words", "ranks", F.transform(small, _position).alias("chosen"))
+    ends = F.concat(F.array(F.lit(-1)), "chosen", F.array(F.size("ranks")))
+    ranked = ranked.select("document", "words", "ranks", "chosen", ends.alias("ends"))
+    gaps = F.zip_with("ends", F.slice("ends", 2, F.size("ends")), lambda a, b: F.struct(a.alias("after"), b.alias("before")))
+    long = F.filter(gaps, lambda gap: gap["before"] - gap["after"] > STARTS)
+
+    def smallest(gap: Column) -> Column:
+        starts = F.sequence(gap["after"] + 1, gap["before"] - STARTS)
+        return F.array_distinct(F.transform(starts, lambda start: _position(F.array_min(F.slice("ranks", start + 1, STARTS)))))
+
+    filled = F.sort_array(F.concat("chosen", F.flatten(F.transform(long, smallest))))
+    seeds = F.transform(filled, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, SEED_WORDS)).alias("key")))
     found = ranked.select("document", seeds.alias("seeds"))
 
     def needed(seed: Column, i: Column) -> Column:
@@ -78,46 +81,96 @@ def repeated_seeds(docs: DataFrame) -> DataFrame:
         inside = (seed["key"] == before["key"]) & (seed["key"] == after["key"]) & (F.floor(seed["at"] / SPREAD) == F.floor(before["at"] / SPREAD))
         return ~F.coalesce(inside, F.lit(False))
 
-    seeds = storage.materialize(found.select("document", F.inline(F.filter("seeds", needed))), "seeds")
+    return found.select("document", F.inline(F.filter("seeds", needed)))
+
+
+def _position(rank: Column) -> Column:
+    return rank.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of a ``document`` whose seeds all occur in ``first_document`` too, ``apart`` words before.
+
+    ``seeds`` holds their positions; the words to compare are the ``n`` from ``from`` on.
+    """
+    seeds = storage.materialize(_seeds(docs), "seeds")
     place = F.struct("document", "at")
     kinds = seeds.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    shared = seeds.join(kinds.filter("n > 1").drop("n"), "key")
-    seed = F.struct("at", "key", place.eqNullSafe(F.col("first")).alias("first"))
-    return shared.groupBy("document").agg(F.collect_list(seed).alias("seeds"))
+    later = seeds.join(kinds.filter("n > 1").drop("n"), "key").filter(~place.eqNullSafe(F.col("first")))
+    apart = (F.col("at") - F.col("first.at")).alias("apart")
+    shared = later.groupBy("document", F.col("first.document").alias("first_document"), apart).agg(F.sort_array(F.collect_list("at")).alias("all"))
+    starts = F.filter("all", lambda at, i: F.coalesce(at - F.get("all", i - 1) > PASSAGE_WORDS, F.lit(True)))
+    ends = F.filter("all", lambda at, i: F.coalesce(F.get("all", i + 1) - at > PASSAGE_WORDS, F.lit(True)))
+    stretches = shared.select("*", F.inline(F.arrays_zip(starts.alias("start"), ends.alias("end"))))
+    start = F.greatest(F.col("start") - (PASSAGE_WORDS - SEED_WORDS), F.lit(0))
+    inside = F.filter("all", lambda at: at.between(F.col("start"), F.col("end")))
+    return stretches.select(
+        "document", "first_document", "apart", start.alias("from"), (F.col("end") + PASSAGE_WORDS - start).alias("n"), inside.alias("seeds")
+    )
 
 
-def _equal_words(one: Column, two: Column) -> Column:
-    """How many words two arrays have in common from their start on."""
-    differs = F.array_position(F.zip_with(one, two, lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(differs == 0, F.size(one)).otherwise(differs - 1).cast("int")
+def _with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``docs`` with the stretches to compare: ``_later`` ones, and ``_first`` ones that others are compared with."""
+    later = F.struct("first_document", "apart", "from", "n", "seeds")
+    first = F.struct((F.col("from") - F.col("apart")).alias("from"), "n")
+    wanted = stretches.select("document", later.alias("later"), F.lit(None).alias("first")).unionByName(
+        stretches.select(F.col("first_document").alias("document"), F.lit(None).alias("later"), first.alias("first"))
+    )
+    wanted = wanted.groupBy("document").agg(F.collect_list("later").alias("later"), F.collect_set("first").alias("first"))
+    rows = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    joined = rows.join(wanted, F.col("_document").eqNullSafe(wanted.document), "left")
+    others = [rows[name] for name in docs.columns if name != "removed_lines"]
+    return joined.select(*others, rows["_document"], wanted["later"].alias("_later"), wanted["first"].alias("_first"))
 
 
 def repeated_passages(marked: DataFrame) -> DataFrame:
     """Per document: the ``passages`` (first and last word, from 0) that stand in an earlier place."""
-    around = PASSAGE_WORDS - SEED_WORDS
-    words = marked.filter("_seeds is not null").select("_document", "_seeds", _words(F.col("text")).alias("words"))
-
-    def context(seed: Column) -> Column:
-        before = F.slice("words", F.greatest(seed["at"] - around, F.lit(0)) + 1, F.least(seed["at"], F.lit(around)))
-        after = F.slice("words", seed["at"] + 1, PASSAGE_WORDS)
-        return F.struct(seed["key"].alias("key"), seed["first"].alias("first"), seed["at"].alias("at"), before.alias("before"), after.alias("after"))
-
-    places = words.filter(F.size("words") > 0).select("_document", F.inline(F.transform("_seeds", context)))
-    firsts = places.filter("first").select("key", *[F.col(name).alias(f"first_{name}") for name in ("_document", "at", "before", "after")])
-    pairs = places.filter("not first").join(firsts, "key")
-    pairs = pairs.withColumns(
-        {"left": _equal_words(F.reverse("before"), F.reverse("first_before")), "right": _equal_words(F.col("after"), F.col("first_after"))}
+    words = marked.filter("_later is not null").select("_document", "_later", "_first", _words(F.col("text")).alias("words"))
+
+    def text(stretch: Column) -> Column:
+        """The words of a stretch, as far as the document has them."""
+        start = F.greatest(stretch["from"], F.lit(0))
+        n = F.least(stretch["from"] + stretch["n"], F.size("words")) - start
+        return F.array_join(F.slice("words", start + 1, n), " ")
+
+    later = words.select("_document", F.inline(F.transform("_later", lambda s: F.struct(s.alias("stretch"), text(s).alias("text")))))
+    later = later.select("_document", "stretch.*", "text")
+    first = words.select(
+        F.col("_document").alias("_place"), F.inline(F.transform("_first", lambda s: F.struct(s.alias("stretch"), text(s).alias("first_text"))))
     )
+    same_place = F.col("first_document").eqNullSafe(F.col("_place")) & (F.col("from") - F.col("apart") == F.col("stretch.from"))
+    # Rows equal in doc_id and text give the same stretches twice, which changes nothing.
+    pairs = later.join(first, same_place & (F.col("n") == F.col("stretch.n")))
+    pairs = pairs.withColumns({"words": F.split("text", " "), "first_words": F.split("first_text", " ")})
+    # The first document may begin or end within the stretch.
+    missing = F.greatest(F.col("apart") - F.col("from"), F.lit(0))
+    both = F.least(F.size("words"), F.size("first_words") + missing)
+    places = F.sequence(F.lit(0), both - 1)
+    differs = F.filter(places, lambda i: ~F.get("words", i).eqNullSafe(F.get("first_words", F.greatest(i - missing, F.lit(-1)))))
+    differs = F.when((F.col("text") == F.col("first_text")) & (missing == 0), F.array().cast("array<int>")).otherwise(differs)
+    ends = F.concat(F.array(F.lit(-1)), differs, F.array(both))
+    pairs = pairs.select("_document", "first_document", "apart", "from", "seeds", "words", ends.alias("ends"))
     # Within one document, a passage must not overlap the place that it repeats.
-    apart = F.when(F.col("_document").eqNullSafe(F.col("first__document")), F.col("at") - F.col("first_at") - F.col("left"))
-    pairs = pairs.withColumn("right", F.least("right", apart)).withColumn("found", F.col("left") + F.col("right") >= PASSAGE_WORDS)
-    nearby = F.when(~F.col("found"), F.concat("before", "after")).alias("words")
-    pairs = pairs.select("_document", "at", "left", "right", "found", F.size("before").alias("n_before"), nearby)
-    pairs = storage.materialize(pairs, "compared-places")
-    found = pairs.filter("found").select("_document", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right") - 1).alias("end"))
-    rest = pairs.filter("not found").select("_document", (F.col("at") - F.col("n_before")).alias("from"), "words")
-    passage = F.struct("start", "end")
-    return found.unionByName(repeated_runs(rest)).groupBy("_document").agg(F.collect_set(passage).alias("passages"))
+    longest = F.when(F.col("_document").eqNullSafe(F.col("first_document")), F.col("apart")).otherwise(F.size("words"))
+
+    def run(end: Column, i: Column) -> Column:
+        n = F.least(F.get("ends", i + 1) - end - 1, longest)
+        return F.when(n >= PASSAGE_WORDS, F.struct((F.col("from") + end + 1).alias("start"), (F.col("from") + end + n).alias("end")))
+
+    pairs = pairs.select("_document", "from", "seeds", "words", F.array_compact(F.transform(F.slice("ends", 1, F.size("ends") - 1), run)).alias("passages"))
+
+    def alone(at: Column) -> Column:
+        return ~F.exists("passages", lambda p: (p["start"] <= at) & (at + SEED_WORDS - 1 <= p["end"]))
+
+    def around(at: Column) -> Column:
+        start = F.greatest(at - (PASSAGE_WORDS - SEED_WORDS), F.col("from"))
+        return F.struct(start.alias("from"), F.slice("words", start - F.col("from") + 1, at + PASSAGE_WORDS - start).alias("words"))
+
+    rest = F.transform(F.filter("seeds", alone), around)
+    pairs = storage.materialize(pairs.select("_document", "passages", rest.alias("rest")), "compared-stretches")
+    found = pairs.select("_document", F.inline("passages"))
+    runs = repeated_runs(pairs.select("_document", F.inline("rest")))
+    return found.unionByName(runs).groupBy("_document").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
 
 
 def repeated_runs(places: DataFrame) -> DataFrame:
@@ -178,15 +231,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``removed_lines`` counts the lines cut in whole or in part; it replaces a column of that name.
     """
-    seeds = repeated_seeds(docs)
-    rows = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    joined = rows.join(seeds, F.col("_document").eqNullSafe(seeds.document), "left")
-    others = [rows[name] for name in docs.columns if name != "removed_lines"]
-    marked = storage.materialize(joined.select(*others, rows["_document"], seeds.seeds.alias("_seeds")), "marked-documents")
+    marked = storage.materialize(_with_stretches(docs, repeated_stretches(docs)), "marked-documents")
     passages = storage.materialize(repeated_passages(marked), "passages").select(F.col("_document").alias("_place"), F.col("passages").alias("_passages"))
     names = [name for name in docs.columns if name != "removed_lines"]
     # Only documents that hold a later occurrence are joined again.
-    later = F.coalesce(F.exists("_seeds", lambda seed: ~seed["first"]), F.lit(False))
+    later = F.coalesce(F.size("_later") > 0, F.lit(False))
     found = marked.filter(later).join(passages, F.col("_document").eqNullSafe(F.col("_place")), "left")
     found = found.withColumn("_passages", F.coalesce("_passages", F.array().cast(passages.schema["_passages"].dataType)))
     whole = marked.filter(~later).select(*names, F.lit(0).alias("removed_lines"))
