@@ -42,6 +42,9 @@ STARTS = PASSAGE_WORDS - SEED_WORDS + 1
 #: One of so many rolling hashes is a boundary.
 BOUNDARY_EVERY = 16
 
+#: Rows, of 64 bits each, of the filter that tells which documents need no comparison: its size has this bound.
+FILTER_ROWS = 2**18
+
 #: Where a few words repeat on end, all seeds are alike, and one of each so many words is enough to cover the whole.
 SPREAD = 12
 
@@ -52,10 +55,14 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
+def _document() -> Column:
+    """What tells documents apart; the hash only has to tell texts of one ``doc_id`` apart."""
+    return F.struct("doc_id", F.hash("text").alias("text_key"))
+
+
 def _seeds(docs: DataFrame) -> DataFrame:
     """All seeds: ``document``, position ``at`` and hash ``key``."""
-    document = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document")
-    words = docs.filter(F.length("text") >= 2 * PASSAGE_WORDS - 1).select(document, _words(F.col("text")).alias("words"))
+    words = docs.filter(F.length("text") >= 2 * PASSAGE_WORDS - 1).select(_document().alias("document"), _words(F.col("text")).alias("words"))
     # The hash stands in the upper half and the position in the lower, so the smallest value tells its place.
     places = F.when(F.size("words") >= PASSAGE_WORDS, F.size("words") - SEED_WORDS + 1).otherwise(0)
     rolling = F.zip_with(F.slice("words", 1, places), F.slice("words", 2, places), lambda one, two: F.xxhash64(one, two))
@@ -104,9 +111,25 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     stretches = shared.select("*", F.inline(F.arrays_zip(starts.alias("start"), ends.alias("end"))))
     start = F.greatest(F.col("start") - (PASSAGE_WORDS - SEED_WORDS), F.lit(0))
     inside = F.filter("all", lambda at: at.between(F.col("start"), F.col("end")))
-    return stretches.select(
+    stretches = stretches.select(
         "document", "first_document", "apart", start.alias("from"), (F.col("end") + PASSAGE_WORDS - start).alias("n"), inside.alias("seeds")
     )
+    return storage.materialize(stretches, "stretches")
+
+
+def _mark_shared(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``docs`` with ``_document`` and ``_shared``: false only where no stretch lies in the document.
+
+    A Bloom filter of bounded size decides. In a corpus too large for it, more documents are true than need be,
+    which costs time but changes nothing.
+    """
+    place = F.pmod(F.xxhash64("_document"), F.lit(64 * FILTER_ROWS))
+    row, bit = F.floor(place / 64), F.expr("shiftleft(1L, cast(pmod(xxhash64(_document), 64) as int))")
+    ids = stretches.select(F.col("document").alias("_document")).union(stretches.select("first_document"))
+    bits = ids.select(row.alias("_row"), bit.alias("bit")).groupBy("_row").agg(F.bit_or("bit").alias("_bits"))
+    rows = docs.withColumn("_document", _document()).withColumn("_row", row)
+    found = rows.join(F.broadcast(bits), "_row", "left")
+    return found.withColumn("_shared", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_row", "_bits")
 
 
 def _with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -117,10 +140,8 @@ def _with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
         stretches.select(F.col("first_document").alias("document"), F.lit(None).alias("later"), first.alias("first"))
     )
     wanted = wanted.groupBy("document").agg(F.collect_list("later").alias("later"), F.collect_set("first").alias("first"))
-    rows = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    joined = rows.join(wanted, F.col("_document").eqNullSafe(wanted.document), "left")
-    others = [rows[name] for name in docs.columns if name != "removed_lines"]
-    return joined.select(*others, rows["_document"], wanted["later"].alias("_later"), wanted["first"].alias("_first"))
+    joined = docs.join(wanted, F.col("_document").eqNullSafe(wanted.document), "left")
+    return joined.select(*[docs[name] for name in docs.columns], wanted["later"].alias("_later"), wanted["first"].alias("_first"))
 
 
 def repeated_passages(marked: DataFrame) -> DataFrame:
@@ -164,15 +185,31 @@ def repeated_passages(marked: DataFrame) -> DataFrame:
 
     def around(at: Column) -> Column:
         start = F.greatest(at - (PASSAGE_WORDS - SEED_WORDS), F.col("from"))
-        return F.struct(start.alias("from"), F.slice("words", start - F.col("from") + 1, at + PASSAGE_WORDS - start).alias("words"))
+        return F.struct(start.alias("from"), F.slice("words", start - F.col("from") + 1, at + PASSAGE_WORDS - start).alias("words"), (at - start).alias("before"))
 
     rest = F.transform(F.filter("seeds", alone), around)
     pairs = storage.materialize(pairs.select("_document", "passages", rest.alias("rest")), "compared-stretches")
     found = pairs.select("_document", F.inline("passages"))
-    runs = repeated_runs(pairs.select("_document", F.inline("rest")))
+    runs = repeated_runs(_alike(pairs.select("_document", F.inline("rest"))))
     return found.unionByName(runs).groupBy("_document").agg(F.collect_set(F.struct("start", "end")).alias("passages"))
 
 
+def _alike(places: DataFrame) -> DataFrame:
+    """Those of ``places`` that can share a passage with another one.
+
+    If two places share ``PASSAGE_WORDS`` words around a seed, at least half of those beside the seed are before it or after it.
+    """
+    half = (PASSAGE_WORDS - SEED_WORDS) // 2
+    before = F.slice("words", F.greatest(F.col("before") - half + 1, F.lit(1)), half + SEED_WORDS)
+    after = F.slice("words", F.col("before") + 1, half + SEED_WORDS)
+    place = F.struct("_document", "from", "before")
+    sides = F.array_compact(F.array(F.when(F.col("before") >= half, F.xxhash64(before)), F.when(F.size(after) == half + SEED_WORDS, F.xxhash64(after))))
+    sides = places.select(place.alias("_place"), F.explode(sides).alias("key"))
+    kinds = sides.groupBy("key").agg(F.min("_place").alias("one"), F.max("_place").alias("two")).filter("not one <=> two")
+    found = sides.join(kinds, "key", "left_semi").select("_place").distinct()
+    return places.join(found, place.eqNullSafe(F.col("_place")), "left_semi")
+
+
 def repeated_runs(places: DataFrame) -> DataFrame:
     """Runs of ``PASSAGE_WORDS`` words that stand in an earlier one of ``places``: ``start`` and ``end`` in their document.
 
@@ -231,14 +268,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``removed_lines`` counts the lines cut in whole or in part; it replaces a column of that name.
     """
-    marked = storage.materialize(_with_stretches(docs, repeated_stretches(docs)), "marked-documents")
+    stretches = repeated_stretches(docs)
+    rows = _mark_shared(docs.drop("removed_lines"), stretches)
+    marked = storage.materialize(_with_stretches(rows.filter("_shared").drop("_shared"), stretches), "marked-documents")
     passages = storage.materialize(repeated_passages(marked), "passages").select(F.col("_document").alias("_place"), F.col("passages").alias("_passages"))
     names = [name for name in docs.columns if name != "removed_lines"]
     # Only documents that hold a later occurrence are joined again.
     later = F.coalesce(F.size("_later") > 0, F.lit(False))
     found = marked.filter(later).join(passages, F.col("_document").eqNullSafe(F.col("_place")), "left")
     found = found.withColumn("_passages", F.coalesce("_passages", F.array().cast(passages.schema["_passages"].dataType)))
-    whole = marked.filter(~later).select(*names, F.lit(0).alias("removed_lines"))
+    whole = rows.filter("not _shared").select(*names).unionByName(marked.filter(~later).select(*names)).withColumn("removed_lines", F.lit(0))
     return whole.unionByName(cut_passages(found).select(*names, "removed_lines"))
 
 
