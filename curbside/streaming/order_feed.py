@@ -91,7 +91,7 @@ def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id
     folder = f"batch={batch_id}-{uuid.uuid4().hex}"
     month = F.coalesce(F.trunc(F.to_date("order_ts"), "month"), F.lit("1900-01-01").cast("date"))
     rows = first_loaded_orders(batch).withColumn("order_month", month)
-    months = [row.order_month for row in rows.select("order_month").distinct().collect()]
+    months = [row.order_month for row in batch.select(month.alias("order_month")).distinct().collect()]
     known = feed.read(spark, "orders", _ORDERS_SCHEMA).filter(F.col("order_month").isin(months))
     landed = known.groupBy("order_month", "order_id").agg(F.min("first_loaded_ts").alias("known_ts"), F.lit(True).alias("known"))
     merged = (
@@ -100,7 +100,9 @@ def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id
         .filter(F.col("is_new") | (F.col("first_loaded_ts") < F.col("known_ts")))
     )
     columns = [field.name for field in spark.createDataFrame([], _ORDERS_SCHEMA).schema]
-    merged.select(*columns).write.partitionBy("order_month").parquet(f"{feed.root}/orders/{folder}")
+    # Few tasks write to one month, so that a batch leaves few files.
+    by_month = merged.select(*columns).hint("rebalance", "order_month")
+    by_month.write.partitionBy("order_month").parquet(f"{feed.root}/orders/{folder}")
     _write_deltas(feed, feed.read(spark, "orders", _ORDERS_SCHEMA, [folder]).filter("is_new"), known, folder)
     commit = spark.createDataFrame([(batch_id, folder)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(feed.commits)
@@ -133,11 +135,13 @@ def _write_deltas(feed: OrderFeed, new: DataFrame, known: DataFrame, folder: str
     member_days.member_day_parts(new).write.parquet(f"{feed.root}/member_days/{folder}")
 
 
-def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, files_per_batch: int = 1) -> None:
-    """Process every file landed so far (trigger availableNow), resuming from the checkpoint."""
-    stream = (
-        spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-    )
+def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, batch_bytes: int = 8 * 1024**3) -> None:
+    """Process every file landed so far (trigger availableNow), resuming from the checkpoint.
+
+    A batch takes files of ``batch_bytes`` in all. Each batch looks up the orders merged before it, so their number
+    must follow the amount of data, not the number of files it landed in.
+    """
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, feed, df, bid))
         .option("checkpointLocation", feed.checkpoint)

@@ -45,3 +45,16 @@ def test_a_half_written_batch_is_merged_again(spark, monkeypatch):
     order_feed.merge_batch(spark, feed, landed(spark, BATCHES[0]), 0)
     assert order_feed.clean_orders(spark, feed).count() == 2
     assert order_feed.daily_activity(spark, feed).first().guest_orders == 1
+
+
+def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark):
+    root = storage.new_path(spark, "streams", "test")
+    feed = order_feed.OrderFeed(root)
+    for k, rows in enumerate(BATCHES):
+        landed(spark, rows).repartition(2).write.parquet(f"{root}/landing/part_{k}")
+    order_feed.run_order_feed(spark, f"{root}/landing/*", feed)
+    assert len(feed.committed(spark)) == 1
+    landed(spark, [(5, 7, 4, 6), (1, 5, 0, 7)]).write.parquet(f"{root}/landing/part_late")
+    order_feed.run_order_feed(spark, f"{root}/landing/*", feed, batch_bytes=1)
+    assert len(feed.committed(spark)) > 1
+    assert {row.order_id for row in order_feed.clean_orders(spark, feed).collect()} == {1, 2, 3, 4, 5}
