@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.sources import tables
+from curbside.sources import storage, tables
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.025) -> DataF
 
 def basket_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.025) -> DataFrame:
     """Frequent itemsets of the order baskets."""
-    return frequent_itemsets(baskets(tables.lines(spark, data_dir)), min_support)
+    stored = storage.materialize(baskets(tables.lines_by_order(spark, data_dir)), "baskets")
+    return frequent_itemsets(stored, min_support)
 
 
 def association_rules(itemsets: DataFrame, min_lift: float = 14.0) -> DataFrame:

@@ -56,3 +56,17 @@ def test_rules_lift_filter(spark, sf001):
     rules = baskets.basket_association_rules(spark, sf001)
     assert all(r.lift >= 14 for r in rules.collect())
     assert rules.count() > 0
+
+
+def test_lines_of_large_tables_go_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(k % 50, k % 25, k % 3, 1) for k in range(100)]
+    lines = spark.createDataFrame(rows, "order_detail_id long, order_id long, menu_item_id long, quantity int")
+    lines.write.parquet(f"{tmp_path}/order_detail.parquet")
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 100)
+    by_order = tables.lines_by_order(spark, str(tmp_path))
+    assert by_order.count() == lines.distinct().dropDuplicates(["order_detail_id"]).count()
+    found = baskets.baskets(by_order)
+    assert found.rdd.getNumPartitions() > 8
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert tables.spread(lines, str(tmp_path), "order_detail", "order_id").rdd.getNumPartitions() > 8
