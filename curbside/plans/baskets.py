@@ -80,4 +80,5 @@ def basket_association_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.025, min_lift: float = 14.0
 ) -> DataFrame:
     """Association rules with enough lift, from the frequent itemsets of the order baskets."""
-    return association_rules(basket_frequent_itemsets(spark, data_dir, min_support), min_lift)
+    itemsets = storage.materialize(basket_frequent_itemsets(spark, data_dir, min_support), "itemsets")
+    return association_rules(itemsets, min_lift)
