@@ -365,14 +365,17 @@ def spend_feature_selection(spark: SparkSession, data_dir: str, thresholds=(0.0,
     full = _spend_gbt().fit(train)
     imp = dict(zip(SPEND_FEATURES, full.stages[-1].featureImportances.toArray().tolist()))
     ranked = sorted(SPEND_FEATURES, key=lambda c: (-imp[c], c))
-    def refit(t):
-        kept = [c for c in ranked if imp[c] > t] or ranked[:1]
-        m = _spend_gbt(kept).fit(train)
-        rmse = regression_metrics(m.transform(test).withColumn("split", F.lit("test")), "target").first().rmse
-        return (float(t), len(kept), ", ".join(kept), float(rmse))
 
-    with ThreadPoolExecutor(max_workers=len(thresholds)) as pool:
-        out = list(pool.map(refit, thresholds))
+    def refit(kept):
+        m = _spend_gbt(kept).fit(train)
+        return float(regression_metrics(m.transform(test).withColumn("split", F.lit("test")), "target").first().rmse)
+
+    kept_at = {t: tuple(c for c in ranked if imp[c] > t) or (ranked[0],) for t in thresholds}
+    # Thresholds that keep the same predictors have the same model.
+    choices = list(dict.fromkeys(kept_at.values()))
+    with ThreadPoolExecutor(max_workers=len(choices)) as pool:
+        rmse = dict(zip(choices, pool.map(refit, choices)))
+    out = [(float(t), len(kept), ", ".join(kept), rmse[kept]) for t, kept in kept_at.items()]
     return spark.createDataFrame(out, "threshold double, kept int, kept_features string, test_rmse double")
 
 
