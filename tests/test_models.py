@@ -123,3 +123,16 @@ def test_saved_grid_models_score_raw_members(spark, sf001, monkeypatch):
     model = PipelineModel.load(storage.latest_model(spark, "churn_grid_decision_tree", sf001))
     raw = models.model_input(storage.latest_table(spark, "churn_feature_table"))
     assert models.score(model, raw).filter("churn_probability between 0 and 1").count() == raw.count() > 0
+
+
+def test_grid_fits_few_rows_in_one_partition(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "_grid_points", lambda: [("decision_tree", {"impurity": "gini", "maxDepth": 2})])
+    fit, parts = models.DecisionTreeClassifier.fit, []
+
+    def noted(self, rows, *args):
+        parts.append(rows.rdd.getNumPartitions())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(models.DecisionTreeClassifier, "fit", noted)
+    models.churn_grid_search(spark, sf001)
+    assert set(parts) == {1}
