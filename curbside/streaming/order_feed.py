@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -36,7 +36,6 @@ from pyspark.sql.types import (
 
 from curbside.plans import member_days
 from curbside.sources.storage import path_exists
-from curbside.sources.tables import first_loaded_orders
 
 FEED_SCHEMA = StructType(
     [
@@ -84,18 +83,28 @@ class OrderFeed:
         return spark.read.schema(f"{schema}, batch string").option("basePath", base).parquet(*[f"{base}/{x}" for x in folders])
 
 
+def _first_landed(rows: DataFrame) -> DataFrame:
+    """The row of each order_id that landed first; rows of one order and time are copies.
+
+    Few orders land twice, so rows are dealt out as they are and sorted once, instead of being reduced before that.
+    """
+    landings = Window.partitionBy("order_id").orderBy("first_loaded_ts")
+    places = rows.repartition("order_id").withColumn("_place", F.row_number().over(landings))
+    return places.filter("_place = 1").drop("_place")
+
+
 def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id: int) -> None:
     """Upsert one micro-batch into the clean order table and store its deltas; a merged batch is skipped."""
     if batch_id in feed.committed(spark):
         return
     folder = f"batch={batch_id}-{uuid.uuid4().hex}"
     month = F.coalesce(F.trunc(F.to_date("order_ts"), "month"), F.lit("1900-01-01").cast("date"))
-    rows = first_loaded_orders(batch).withColumn("order_month", month)
+    rows = _first_landed(batch.withColumnRenamed("loaded_ts", "first_loaded_ts")).withColumn("order_month", month)
     months = [row.order_month for row in batch.select(month.alias("order_month")).distinct().collect()]
     known = feed.read(spark, "orders", _ORDERS_SCHEMA).filter(F.col("order_month").isin(months))
-    landed = known.groupBy("order_month", "order_id").agg(F.min("first_loaded_ts").alias("known_ts"), F.lit(True).alias("known"))
+    landed = known.groupBy("order_id").agg(F.min("first_loaded_ts").alias("known_ts"), F.lit(True).alias("known"))
     merged = (
-        rows.join(landed, ["order_month", "order_id"], "left")
+        rows.join(landed, "order_id", "left")
         .withColumn("is_new", F.col("known").isNull())
         .filter(F.col("is_new") | (F.col("first_loaded_ts") < F.col("known_ts")))
     )
@@ -153,11 +162,7 @@ def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, batch
 
 def clean_orders(spark: SparkSession, feed: OrderFeed) -> DataFrame:
     """The merged order table: one row per order_id with its first landing time."""
-    rows = feed.read(spark, "orders", _ORDERS_SCHEMA)
-    columns = ("customer_id", "truck_id", "location_id", "order_ts", "order_currency", "order_total")
-    return rows.groupBy("order_id").agg(
-        *[F.min_by(c, "first_loaded_ts").alias(c) for c in columns], F.min("first_loaded_ts").alias("first_loaded_ts")
-    )
+    return _first_landed(feed.read(spark, "orders", _ORDERS_SCHEMA)).drop("is_new", "order_month", "batch")
 
 
 def daily_activity(spark: SparkSession, feed: OrderFeed) -> DataFrame:

@@ -58,3 +58,10 @@ def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark):
     order_feed.run_order_feed(spark, f"{root}/landing/*", feed, batch_bytes=1)
     assert len(feed.committed(spark)) > 1
     assert {row.order_id for row in order_feed.clean_orders(spark, feed).collect()} == {1, 2, 3, 4, 5}
+
+
+def test_the_order_table_is_read_without_reducing_whole_rows(spark):
+    feed = order_feed.OrderFeed(storage.new_path(spark, "streams", "test"))
+    order_feed.merge_batch(spark, feed, landed(spark, BATCHES[0]), 0)
+    plan = order_feed.clean_orders(spark, feed)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
