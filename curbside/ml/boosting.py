@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from curbside.sources.storage import ensure_checkpoint_dir
 
 
+def _release(kept: list[DataFrame]) -> None:
+    """Free rows kept in memory, the latest first, since each is derived from the one before."""
+    while kept:
+        kept.pop().unpersist()
+
+
 class AdaBoostClassificationModel(Model):
     def __init__(self, trees, alphas, classes, featuresCol, predictionCol="prediction"):
         super().__init__()
@@ -59,7 +65,7 @@ class AdaBoostClassifier(Estimator):
         ensure_checkpoint_dir(df.sparkSession)
         k = len(self.classes)
         d = df.select(self.labelCol, self.featuresCol).withColumn("_w", F.lit(1.0)).checkpoint()
-        trees, alphas = [], []
+        trees, alphas, kept = [], [], []
         for m in range(self.rounds):
             tree = DecisionTreeClassifier(
                 labelCol=self.labelCol, featuresCol=self.featuresCol, maxDepth=self.maxDepth, weightCol="_w", seed=m
@@ -76,9 +82,13 @@ class AdaBoostClassifier(Estimator):
             alphas.append(alpha)
             if err <= 1e-10:
                 break
-            d = p.withColumn("_w", F.col("_w") / r.s * F.exp(F.lit(alpha) * wrong)).drop("prediction")
+            # A tree reads its rows several times; kept rows spare each pass the trees since the last checkpoint.
+            d = p.withColumn("_w", F.col("_w") / r.s * F.exp(F.lit(alpha) * wrong)).drop("prediction").persist()
+            kept.append(d)
             if (m + 1) % self.checkpoint_every == 0:
                 d = d.checkpoint()
+                _release(kept)
+        _release(kept)
         return AdaBoostClassificationModel(trees, alphas, self.classes, self.featuresCol)
 
 
