@@ -72,3 +72,16 @@ def test_backtest_report(spark, sf001):
     assert row.churned_members == sum(s.churned for s in scores)
     assert row.accuracy == pytest.approx(sum(s.churned == (s.churn_probability >= 0.5) for s in scores) / len(scores))
     assert 0 <= row.auc <= 1
+
+
+def test_orders_are_shuffled_once_for_their_member_days(spark, sf0001):
+    orders = tables.read_table(spark, sf0001, "order_header")
+    plan = member_days.member_day_parts(orders)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_features_at_a_cutoff_reduce_the_orders_once(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(churn.storage, "publish_table", lambda df, _: plans.append(df._jdf.queryExecution().optimizedPlan().toString()))
+    churn.churn_features_at_cutoff(spark, sf0001)
+    assert "min_by" not in plans[0]
