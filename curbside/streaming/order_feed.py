@@ -78,7 +78,7 @@ class OrderFeed:
         """One part (orders, daily or truck_month) of all merged batches, or of those in ``folders``."""
         folders = list(self.committed(spark).values()) if folders is None else folders
         if not folders:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)  # known to be empty, so joins with it cost nothing
         base = f"{self.root}/{part}"
         return spark.read.schema(f"{schema}, batch string").option("basePath", base).parquet(*[f"{base}/{x}" for x in folders])
 
@@ -93,6 +93,13 @@ def _first_landed(rows: DataFrame) -> DataFrame:
     return places.filter("_place = 1").drop("_place")
 
 
+def _known_orders(spark: SparkSession, feed: OrderFeed, months: DataFrame) -> DataFrame:
+    """The orders merged before in any of ``months``."""
+    folders = list(feed.committed(spark).values())
+    known = feed.read(spark, "orders", _ORDERS_SCHEMA, folders)
+    return known.filter(F.col("order_month").isin([row.order_month for row in months.distinct().collect()])) if folders else known
+
+
 def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id: int) -> None:
     """Upsert one micro-batch into the clean order table and store its deltas; a merged batch is skipped."""
     if batch_id in feed.committed(spark):
@@ -100,8 +107,7 @@ def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id
     folder = f"batch={batch_id}-{uuid.uuid4().hex}"
     month = F.coalesce(F.trunc(F.to_date("order_ts"), "month"), F.lit("1900-01-01").cast("date"))
     rows = _first_landed(batch.withColumnRenamed("loaded_ts", "first_loaded_ts")).withColumn("order_month", month)
-    months = [row.order_month for row in batch.select(month.alias("order_month")).distinct().collect()]
-    known = feed.read(spark, "orders", _ORDERS_SCHEMA).filter(F.col("order_month").isin(months))
+    known = _known_orders(spark, feed, batch.select(month.alias("order_month")))
     landed = known.groupBy("order_id").agg(F.min("first_loaded_ts").alias("known_ts"), F.lit(True).alias("known"))
     merged = (
         rows.join(landed, "order_id", "left")
@@ -120,13 +126,12 @@ def merge_batch(spark: SparkSession, feed: OrderFeed, batch: DataFrame, batch_id
 def _write_deltas(feed: OrderFeed, new: DataFrame, known: DataFrame, folder: str) -> None:
     """Store what a batch's new orders add to the daily, the truck-month and the member-day table."""
 
-    def ordering_members(orders: DataFrame) -> DataFrame:
-        return orders.filter("customer_id is not null").select(F.to_date("order_ts").alias("order_date"), "customer_id")
-
+    spark = new.sparkSession
+    member_days.member_day_parts(new).write.parquet(f"{feed.root}/member_days/{folder}")
+    ordered = feed.read(spark, "member_days", member_days.PARTS_SCHEMA, [folder]).select(*member_days.MEMBER_DAY)
+    ordered_before = known.filter("customer_id is not null").select("customer_id", F.to_date("order_ts").alias("order_date"))
     new_members = (
-        ordering_members(new)
-        .distinct()
-        .join(ordering_members(known), ["order_date", "customer_id"], "left_anti")
+        ordered.join(ordered_before, list(member_days.MEMBER_DAY), "left_anti")
         .groupBy("order_date")
         .agg(F.count(F.lit(1)).alias("new_members"))
     )
@@ -141,7 +146,6 @@ def _write_deltas(feed: OrderFeed, new: DataFrame, known: DataFrame, folder: str
         F.count(F.lit(1)).alias("orders"), F.sum("order_total").cast("decimal(28,4)").alias("sales")
     )
     truck_month.write.parquet(f"{feed.root}/truck_month/{folder}")
-    member_days.member_day_parts(new).write.parquet(f"{feed.root}/member_days/{folder}")
 
 
 def run_order_feed(spark: SparkSession, landing_dir: str, feed: OrderFeed, batch_bytes: int = 8 * 1024**3) -> None:

@@ -65,3 +65,10 @@ def test_the_order_table_is_read_without_reducing_whole_rows(spark):
     order_feed.merge_batch(spark, feed, landed(spark, BATCHES[0]), 0)
     plan = order_feed.clean_orders(spark, feed)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_nothing_is_looked_up_while_no_batch_is_merged(spark):
+    feed = order_feed.OrderFeed(storage.new_path(spark, "streams", "test"))
+    known = feed.read(spark, "orders", order_feed._ORDERS_SCHEMA)
+    joined = landed(spark, BATCHES[0]).join(known.select("order_id", "is_new"), "order_id", "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
