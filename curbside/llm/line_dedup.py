@@ -25,7 +25,7 @@ An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.sources import storage
@@ -42,6 +42,9 @@ STARTS = PASSAGE_WORDS - SEED_WORDS + 1
 #: One of so many rolling hashes is a boundary.
 BOUNDARY_EVERY = 16
 
+#: How often gaps between boundaries are split at their smallest hash before each stretch left in them is searched.
+GAP_SPLITS = 2
+
 #: Rows, of 64 bits each, of the filter that tells which documents need no comparison: its size has this bound.
 FILTER_ROWS = 2**18
 
@@ -63,25 +66,42 @@ def _document() -> Column:
 def _seeds(docs: DataFrame) -> DataFrame:
     """All seeds: ``document``, position ``at`` and hash ``key``."""
     words = docs.filter(F.length("text") >= 2 * PASSAGE_WORDS - 1).select(_document().alias("document"), _words(F.col("text")).alias("words"))
-    # The hash stands in the upper half and the position in the lower, so the smallest value tells its place.
     places = F.when(F.size("words") >= PASSAGE_WORDS, F.size("words") - SEED_WORDS + 1).otherwise(0)
     rolling = F.zip_with(F.slice("words", 1, places), F.slice("words", 2, places), lambda one, two: F.xxhash64(one, two))
-    ranks = F.transform(rolling, lambda key, i: F.shiftleft(key, 32).bitwiseOR(i.cast("long")))
-    ranked = words.select("document", "words", ranks.alias("ranks"))
-    small = F.filter("ranks", lambda rank: rank < -(2**63) + 2**64 // BOUNDARY_EVERY)
-    ranked = ranked.select("document", "words", "ranks", F.transform(small, _position).alias("chosen"))
-    ends = F.concat(F.array(F.lit(-1)), "chosen", F.array(F.size("ranks")))
-    ranked = ranked.select("document", "words", "ranks", "chosen", ends.alias("ends"))
-    gaps = F.zip_with("ends", F.slice("ends", 2, F.size("ends")), lambda a, b: F.struct(a.alias("after"), b.alias("before")))
-    long = F.filter(gaps, lambda gap: gap["before"] - gap["after"] > STARTS)
+    found = words.select("document", "words", rolling.alias("rolling"))
+    small = -(2**63) + 2**64 // BOUNDARY_EVERY
+    chosen = F.array_compact(F.transform("rolling", lambda key, i: F.when(F.shiftleft(key, 32) < small, i)))
+    found = found.select("document", "words", "rolling", chosen.alias("chosen"))
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(-1)), "chosen"),
+        F.concat("chosen", F.array(F.size("rolling"))),
+        lambda a, b: F.when(b - a > STARTS, F.struct((a + 1).alias("start"), (b - a - 1).alias("n"))),
+    )
+
+    def ranks(gap: Column) -> Column:
+        """The hash stands in the upper half and the position in the lower, so the smallest value tells its place."""
+        inside = F.slice("rolling", gap["start"] + 1, gap["n"])
+        return F.transform(inside, lambda key, i: F.shiftleft(key, 32).bitwiseOR((gap["start"] + i).cast("long")))
+
+    found = found.select("document", "words", "chosen", F.transform(F.array_compact(gaps), ranks).alias("gaps"))
+
+    def sides(gap: Column) -> Column:
+        """The smallest hash of a gap is that of every stretch it lies in; all others lie on one side of it."""
+        n = _position(F.array_min(gap)) - _position(F.get(gap, F.lit(0)))
+        return F.array(F.slice(gap, 1, n), F.slice(gap, n + 2, F.size(gap)))
+
+    for _ in range(GAP_SPLITS):
+        halves = F.filter(F.flatten(F.transform("gaps", sides)), lambda half: F.size(half) >= STARTS)
+        middles = F.transform("gaps", lambda gap: _position(F.array_min(gap)))
+        found = found.select("document", "words", F.concat("chosen", middles).alias("chosen"), halves.alias("gaps"))
 
     def smallest(gap: Column) -> Column:
-        starts = F.sequence(gap["after"] + 1, gap["before"] - STARTS)
-        return F.array_distinct(F.transform(starts, lambda start: _position(F.array_min(F.slice("ranks", start + 1, STARTS)))))
+        starts = F.sequence(F.lit(1), F.size(gap) - STARTS + 1)
+        return F.array_distinct(F.transform(starts, lambda start: _position(F.array_min(F.slice(gap, start, STARTS)))))
 
-    filled = F.sort_array(F.concat("chosen", F.flatten(F.transform(long, smallest))))
+    filled = F.sort_array(F.concat("chosen", F.flatten(F.transform("gaps", smallest))))
     seeds = F.transform(filled, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at + 1, SEED_WORDS)).alias("key")))
-    found = ranked.select("document", seeds.alias("seeds"))
+    found = found.select("document", seeds.alias("seeds"))
 
     def needed(seed: Column, i: Column) -> Column:
         before, after = F.get("seeds", i - 1), F.get("seeds", i + 1)
@@ -162,14 +182,13 @@ def repeated_passages(marked: DataFrame) -> DataFrame:
     same_place = F.col("first_document").eqNullSafe(F.col("_place")) & (F.col("from") - F.col("apart") == F.col("stretch.from"))
     # Rows equal in doc_id and text give the same stretches twice, which changes nothing.
     pairs = later.join(first, same_place & (F.col("n") == F.col("stretch.n")))
-    pairs = pairs.withColumns({"words": F.split("text", " "), "first_words": F.split("first_text", " ")})
     # The first document may begin or end within the stretch.
     missing = F.greatest(F.col("apart") - F.col("from"), F.lit(0))
-    both = F.least(F.size("words"), F.size("first_words") + missing)
-    places = F.sequence(F.lit(0), both - 1)
-    differs = F.filter(places, lambda i: ~F.get("words", i).eqNullSafe(F.get("first_words", F.greatest(i - missing, F.lit(-1)))))
+    before = F.array_repeat(F.lit(None).cast("string"), missing)
+    pairs = pairs.withColumns({"words": F.split("text", " "), "first_words": F.concat(before, F.split("first_text", " "))})
+    differs = F.array_compact(F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("first_words", i)), i)))
     differs = F.when((F.col("text") == F.col("first_text")) & (missing == 0), F.array().cast("array<int>")).otherwise(differs)
-    ends = F.concat(F.array(F.lit(-1)), differs, F.array(both))
+    ends = F.concat(F.array(F.lit(-1)), differs, F.array(F.size("words")))
     pairs = pairs.select("_document", "first_document", "apart", "from", "seeds", "words", ends.alias("ends"))
     # Within one document, a passage must not overlap the place that it repeats.
     longest = F.when(F.col("_document").eqNullSafe(F.col("first_document")), F.col("apart")).otherwise(F.size("words"))
@@ -220,9 +239,13 @@ def repeated_runs(places: DataFrame) -> DataFrame:
         words = F.slice("words", k + 1, PASSAGE_WORDS)
         return F.struct((F.col("from") + k).alias("start"), F.xxhash64(words).alias("key"), F.hash(words).alias("key_2"))
 
-    starts = F.sequence(F.lit(0), F.size("words") - PASSAGE_WORDS)
-    runs = places.filter(F.size("words") >= PASSAGE_WORDS).select("_document", F.inline(F.transform(starts, run)))
-    runs = storage.materialize(runs.distinct(), "word-runs")
+    # Places overlap; each gives only the runs that the one before it doesn't hold.
+    end = F.col("from") + F.size("words") - PASSAGE_WORDS
+    before = F.lag(end).over(Window.partitionBy("_document").orderBy("from", F.size("words")))
+    new = places.filter(F.size("words") >= PASSAGE_WORDS).withColumn("new", F.greatest(before + 1 - F.col("from"), F.lit(0)))
+    starts = F.sequence(F.col("new"), F.size("words") - PASSAGE_WORDS)
+    runs = new.filter(F.col("new") <= F.size("words") - PASSAGE_WORDS).select("_document", F.inline(F.transform(starts, run)))
+    runs = storage.materialize(runs, "word-runs")
     place = F.struct("_document", "start")
     kinds = runs.groupBy("key", "key_2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(~F.col("first").eqNullSafe(F.col("last")))
     same = F.col("_document").eqNullSafe(F.col("first._document"))

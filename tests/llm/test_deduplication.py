@@ -94,6 +94,24 @@ def test_passages_that_start_and_end_inside_lines_are_cut(spark):
     assert found == {0: texts[0], 1: "other start other end", 2: "one line with in its middle", 3: texts[3], 4: "first line\nnext line"}
 
 
+def test_passages_shared_only_by_edited_copies_are_cut(spark):
+    words = [f"e{i}" for i in range(400)]
+    edited = ["edit" if i % 40 == 20 else word for i, word in enumerate(words)]  # no 50 words in a row are those of the first text
+    texts = [" ".join(words), " ".join(edited), " ".join(["start", *edited[100:300], "end"])]
+    found = {row.doc_id: row.text for row in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "start end"}
+
+
+def test_splitting_gaps_between_boundaries_keeps_the_seeds(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(kinds)}" for _ in range(600)) for kinds in (1, 2, 5, 40, 10_000) for _ in range(8)]
+    found = []
+    for splits in (0, 1, line_dedup.GAP_SPLITS):
+        monkeypatch.setattr(line_dedup, "GAP_SPLITS", splits)
+        found.append(sorted((row.document.doc_id, row.at, row.key) for row in line_dedup._seeds(documents(spark, texts)).collect()))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def shared_runs(texts, kind=set) -> set[str]:
     """All runs of 50 words that stand in more than one text; with ``kind=list`` also those that one text repeats."""
     split = [(text or "").split() for text in texts]
